@@ -53,3 +53,11 @@ def duck_rows(root: str, sql: str):
     if hasattr(table, "read_all"):
         table = table.read_all()
     return table.to_pandas(date_as_object=True)
+
+
+@pytest.fixture(autouse=True)
+def fresh_output(request, tmp_path):
+    """Every test writes its tables under its own folder."""
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").conf.set("starmart.output.dir", str(tmp_path / "out"))
+    yield
