@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs.common import catalog, log
-from starmart.plans import listening, matching, quality
+from starmart.plans import approx, listening, matching, quality
 from starmart.plans.star import plays
 
 
@@ -123,3 +123,23 @@ def artist_location_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_events(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_events(log(spark, root))
+
+
+def approx_daily_users(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_daily_users(log(spark, root))
+
+
+def approx_session_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_session_quantiles(log(spark, root))
+
+
+def heavy_hitter_songs(spark: SparkSession, root: str) -> DataFrame:
+    return approx.heavy_hitter_songs(log(spark, root))
+
+
+def level_stratified_sample(spark: SparkSession, root: str) -> DataFrame:
+    return approx.level_stratified_sample(log(spark, root))
+
+
+def artist_transition_rank(spark: SparkSession, root: str) -> DataFrame:
+    return listening.artist_transition_rank(log(spark, root))

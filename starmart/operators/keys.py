@@ -68,7 +68,7 @@ def number_copies(df: DataFrame, cols: Sequence[str], chunk: int = 100_000) -> D
         "_k",
         F.explode(F.sequence(F.lit(0), F.floor((F.col("_k") - 1) / chunk).cast("long"))).alias("_r"),
     )
-    spread = ranges.repartition()  # round robin: one hot row's ranges go to many tasks
+    spread = ranges.hint("rebalance")  # round robin, sized by adaptive execution
     lo = F.col("_r") * chunk + 1
     hi = F.least(F.col("_k"), (F.col("_r") + 1) * chunk)
     return spread.select(*cols, F.explode(F.sequence(lo, hi)).alias("copy_no"))

@@ -352,3 +352,26 @@ t AS (SELECT lag(page) OVER w AS from_page, page AS to_page, lag(itemInSession)
       FROM ev WINDOW w AS (PARTITION BY sessionId ORDER BY itemInSession))
 SELECT from_page, to_page, count(*) AS transitions FROM t WHERE pi IS NOT NULL GROUP BY 1, 2
 """
+
+
+def artist_transitions(log: DataFrame, block: int = 256) -> DataFrame:
+    """Weighted edges (src, dst, w): consecutive plays in a session moving between artists."""
+    p = (
+        only_plays(log)
+        .where(F.col("artist").isNotNull())
+        .select("sessionId", "itemInSession", "artist")
+        .dropDuplicates(["sessionId", "itemInSession"])
+    )
+    prev = with_previous(p, ["sessionId"], ["itemInSession"], ["artist"], F.floor(F.col("itemInSession") / block))
+    moves = prev.where(F.col("prev_artist").isNotNull() & (F.col("prev_artist") != F.col("artist")))
+    return moves.groupBy(F.col("prev_artist").alias("src"), F.col("artist").alias("dst")).agg(
+        F.count(F.lit(1)).alias("w")
+    )
+
+
+def artist_transition_rank(log: DataFrame) -> DataFrame:
+    """Artists scored by the damped random walk over their transition graph."""
+    from starmart.operators.graph import damped_walk_scores
+
+    scores = damped_walk_scores(artist_transitions(log))
+    return scores.select(F.col("node").alias("artist"), "score")
