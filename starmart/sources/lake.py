@@ -29,15 +29,23 @@ def write_table(
     path: str,
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
+    spread: str = "rebalance",
 ) -> None:
     """Write ``df`` as Parquet, replacing the whole table.
 
-    Partitioned tables are rebalanced on their partition columns first, so each directory is
-    written by few tasks and holds few files; adaptive execution sizes those tasks.  Static
-    overwrite removes every old partition, including ones the new data no longer has.
+    Partitioned tables are first shuffled on their partition columns, so each directory is
+    written by few tasks and holds few files.  ``spread="rebalance"`` lets adaptive execution
+    size those tasks by bytes and split a directory that holds a large share of the rows.
+    ``spread="hash"`` uses the session's shuffle partition count instead; it suits layouts
+    with very many small directories, which a byte-sized rebalance would pack into a few tasks
+    that each create thousands of files.  Static overwrite removes every old partition,
+    including ones the new data no longer has.
     """
     partition_by = list(partition_by)
-    if partition_by:
+    if partition_by and spread == "hash":
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(n, *partition_by)
+    elif partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
