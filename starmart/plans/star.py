@@ -18,7 +18,6 @@ from starmart.schemas import (
     PLAY_PAGE,
     SONGPLAYS_COLUMNS,
     SONGS_COLUMNS,
-    TIME_COLUMNS,
     USERS_COLUMNS,
 )
 
