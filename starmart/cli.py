@@ -20,16 +20,19 @@ from starmart.session import use_utc
 from starmart.sources.rawjson import catalog_records, log_records, read_catalog_dir, read_log_dir
 
 
-def main(argv: list[str] | None = None) -> None:
+def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     ap = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     ap.add_argument("--catalog", required=True)
     ap.add_argument("--log", required=True)
     ap.add_argument("--out", required=True)
     ap.add_argument("--rules", choices=["job", "notebook"], default="job")
     ap.add_argument("--format", choices=["json", "parquet"], default="json")
-    args = ap.parse_args(argv)
+    return ap.parse_args(argv)
 
-    spark = SparkSession.builder.appName("starmart-refresh").getOrCreate()
+
+def run(spark: SparkSession, argv: list[str] | None = None) -> list[tuple[str, int]]:
+    """Rebuild the five tables on ``spark``; returns (table, rows) per written table."""
+    args = parse_args(argv)
     use_utc(spark)
     if args.format == "json":
         catalog, _ = catalog_records(read_catalog_dir(spark, args.catalog))
@@ -38,7 +41,13 @@ def main(argv: list[str] | None = None) -> None:
         catalog = spark.read.schema(SONG_CATALOG).parquet(args.catalog)
         log = spark.read.schema(LISTEN_LOG).parquet(args.log)
     rules = refresh.NOTEBOOK_RULES if args.rules == "notebook" else refresh.JOB_RULES
-    for table, rows in refresh.refresh_all(spark, catalog, log, args.out, rules):
+    return refresh.refresh_all(spark, catalog, log, args.out, rules)
+
+
+def main(argv: list[str] | None = None) -> None:
+    parse_args(argv)
+    spark = SparkSession.builder.appName("starmart-refresh").getOrCreate()
+    for table, rows in run(spark, argv):
         print(f"{table}\t{rows}")
     spark.stop()
 

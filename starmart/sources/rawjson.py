@@ -110,8 +110,7 @@ def read_catalog_dir(spark: SparkSession, path: str) -> DataFrame:
     raw = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
-        .option("wholetext", "true")
-        .text(path)
+        .text(path, wholetext=True)
     )
     return raw.select(
         F.col("_metadata.file_path").alias("path"),
@@ -130,8 +129,7 @@ def read_log_dir(spark: SparkSession, path: str) -> DataFrame:
     raw = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
-        .option("wholetext", "true")
-        .text(path)
+        .text(path, wholetext=True)
     )
     lines = raw.select(
         F.col("_metadata.file_path").alias("file_name"),
