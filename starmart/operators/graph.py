@@ -11,61 +11,65 @@ from starmart.session import ensure_checkpoint_dir
 def damped_walk_scores(
     edges: DataFrame,
     damping: float = 0.85,
-    max_iter: int = 300,
-    tol: float = 1e-13,
-    check_every: int = 10,
+    max_iter: int = 500,
+    tol: float = 1e-12,
+    check_every: int = 5,
 ) -> DataFrame:
     """Scores summing to 1 with score(v) = (1-d)/N + d * (sum of score(u) w(u,v)/W(u) over
     in-edges + mass of nodes without out-edges / N), by power iteration.
 
-    ``edges`` has columns src, dst, w.  Each step is a join of the transition table with the
-    current scores and an aggregation by destination; the mass of nodes without out-edges is a
-    one-row aggregate joined back on a constant key.  Every ``check_every`` steps the scores are
-    checkpointed to the shared checkpoint folder (cutting lineage) and the L1 change is checked.
+    ``edges`` has columns src, dst, w.  A step joins the transition table with the current
+    scores and sums the inflow per destination; the mass of nodes without out-edges is a
+    one-row aggregate joined back on a constant key.  Every step's scores are checkpointed to
+    the shared checkpoint folder, so a step's plan never grows with the steps before it and a
+    lost executor recomputes one step at most.  Every ``check_every`` steps the L1 change is
+    measured; iteration stops once it is below ``tol`` (the remaining error is then below
+    ``tol * d / (1 - d)``).
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     nodes = (
         edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+    )
+    flagged = nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("sink")), "node", "left").select(
+        "node", F.coalesce("sink", F.lit(True)).alias("sink")
     ).checkpoint()
-    n = nodes.count()
+    n = flagged.count()
     if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
+        return flagged.select("node", F.lit(0.0).alias("score"))
     trans = (
         edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
     ).checkpoint()
-    sinks = nodes.join(out_w.withColumnRenamed("src", "node"), "node", "left_anti").select(
-        "node", F.lit(True).alias("sink")
-    ).checkpoint()
-    score = nodes.select("node", F.lit(1.0 / n).alias("score")).checkpoint()
+    score = flagged.select("node", "sink", F.lit(1.0 / n).alias("score")).checkpoint()
     base = (1.0 - damping) / n
     for step in range(1, max_iter + 1):
-        flow = trans.join(score.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
+        flow = trans.join(score.select(F.col("node").alias("src"), "score"), "src").groupBy("dst").agg(
             F.sum(F.col("p") * F.col("score")).alias("inflow")
         )
-        sink_mass = score.join(sinks, "node").agg(F.sum("score").alias("m")).select(
+        # one row: the walk mass sitting on nodes without out-edges, spread evenly next step
+        sink_mass = score.where("sink").agg(F.sum("score").alias("m")).select(
             F.coalesce(F.col("m"), F.lit(0.0)).alias("m"), F.lit(1).alias("_j")
         )
         nxt = (
-            nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left")
-            .withColumn("_j", F.lit(1))
+            score.select("node", "sink", F.lit(1).alias("_j"))
+            .join(flow.withColumnRenamed("dst", "node"), "node", "left")
             .join(F.broadcast(sink_mass), "_j")
             .select(
                 "node",
+                "sink",
                 (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.col("m") / n)).alias("score"),
             )
-        )
+        ).checkpoint()
+        done = False
         if step % check_every == 0 or step == max_iter:
-            nxt = nxt.checkpoint()
             change = (
-                nxt.join(score.withColumnRenamed("score", "old"), "node")
+                nxt.join(score.select("node", F.col("score").alias("old")), "node")
                 .agg(F.sum(F.abs(F.col("score") - F.col("old"))))
                 .first()[0]
             )
-            score = nxt
-            if change is not None and change < tol:
-                break
-        else:
-            score = nxt
-    return score
+            done = change is not None and change < tol
+        score = nxt
+        if done:
+            break
+    return score.select("node", "score")
