@@ -59,15 +59,18 @@ def with_running_max(
     value: str,
     slice_of: Column,
     name: str,
+    exclusive: bool = False,
 ) -> DataFrame:
-    """Add ``name``: the greatest non-null ``value`` on this or any earlier row of the key.
+    """Add ``name``: the greatest non-null ``value`` on this or any earlier row of the key
+    (only earlier rows with ``exclusive``).
 
     Used to carry the start of the current session forward to every event of the session.
     Same requirements on ``order`` and ``slice_of`` as :func:`with_previous`.
     """
     keys, order = list(keys), list(order)
     sliced = df.withColumn("_slice", slice_of)
-    w = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    last = -1 if exclusive else 0
+    w = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
     local = sliced.withColumn("_lmax", F.max(value).over(w))
     per_slice = sliced.groupBy(*keys, "_slice").agg(F.max(value).alias("_smax"))
     ws = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
