@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from starmart.schemas import INPUT_SCHEMAS
 
@@ -67,3 +68,16 @@ def read_table(
 def row_count(spark: SparkSession, path: str) -> int:
     """Rows in a written Parquet table (answered from file footers)."""
     return spark.read.parquet(path).count()
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table at ``path`` has been written by a job that finished.
+
+    A write that failed midway can leave a folder with some files but without the ``_SUCCESS``
+    marker that a committed Spark write leaves behind; such a folder counts as absent.
+    """
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True

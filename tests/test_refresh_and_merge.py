@@ -7,6 +7,7 @@ import pytest
 from starmart.jobs import incremental as inc_jobs
 from starmart.jobs import refresh as refresh_jobs
 from starmart.plans import incremental, star
+from starmart.sources.lake import is_complete
 from tests.compare import assert_same_rows
 from tests.conftest import duck_rows, scale_dir
 
@@ -69,3 +70,13 @@ def test_catalog_upsert_reapply_is_stable(spark, tmp_path):
     key = list(once.columns)
     assert once.sort_values(key).reset_index(drop=True).equals(twice.sort_values(key).reset_index(drop=True))
     assert twice["song_id"].is_unique
+
+
+def test_a_folder_without_a_finished_write_counts_as_absent(spark, tmp_path):
+    path = str(tmp_path / "t")
+    assert not is_complete(spark, path)
+    spark.range(3).write.parquet(path)
+    assert is_complete(spark, path)
+    half = tmp_path / "half"
+    (half / "_temporary").mkdir(parents=True)
+    assert not is_complete(spark, str(half))
