@@ -4,7 +4,8 @@
         --out s3a://bucket/lake/stream --checkpoint s3a://bucket/checkpoints/ingest
 
 Jobs: ``ingest`` (typed records and quarantine), ``dedupe`` (first delivery per event),
-``active-hourly`` (distinct and paid users per hour), ``sessions`` (inactivity sessions),
+``hourly`` (plays and listeners per hour), ``active-hourly`` (distinct and paid users per
+hour), ``top-sliding`` (top three songs per sliding hour), ``sessions`` (inactivity sessions),
 ``users`` (latest play per user; ``--base-log`` names the typed log the users table starts
 from) and ``fact-append`` (matched plays appended to the songplays fact; needs ``--base-log``
 and ``--catalog``, the typed song catalog).  Without ``--every`` the job takes every file that
@@ -21,10 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.plans.star import plays
 from starmart.schemas import LISTEN_LOG, SONG_CATALOG
 from starmart.session import use_utc
+from starmart.sources.rawjson import log_records
 from starmart.streaming import pipelines as sp
 from starmart.streaming.sources import log_text_files
 
-JOBS = ["ingest", "dedupe", "active-hourly", "sessions", "users", "fact-append"]
+JOBS = ["ingest", "dedupe", "hourly", "active-hourly", "top-sliding", "sessions", "users", "fact-append"]
 
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
@@ -50,6 +52,10 @@ def start(spark: SparkSession, argv: list[str] | None = None) -> StreamingQuery:
         return sp.run_log_ingest(lines, args.out, args.checkpoint, trigger)
     if args.job == "dedupe":
         return sp.run_dedupe_events(lines, args.out, args.checkpoint, trigger)
+    if args.job == "hourly":
+        return sp.run_plays_hourly(log_records(lines)[0], args.out, args.checkpoint, trigger=trigger)
+    if args.job == "top-sliding":
+        return sp.run_top_songs_sliding(log_records(lines)[0], args.out, args.checkpoint, trigger=trigger)
     if args.job == "active-hourly":
         return sp.run_active_users_hourly(lines, args.out, args.checkpoint, trigger=trigger)
     if args.job == "sessions":

@@ -49,7 +49,7 @@ def test_session_quantiles_rank_condition(spark, root):
         assert len(ranks) and np.min(np.abs(ranks / n - q)) <= 0.01
 
 
-def test_heavy_hitters_contract(spark, root):
+def test_heavy_hitters_bounds(spark, root):
     got = reports.heavy_hitter_songs(spark, root).toPandas()
     exact = duck_rows(root, PLAYS + "SELECT song, artist, count(*) AS c FROM plays WHERE song IS NOT NULL GROUP BY 1, 2")
     total = exact["c"].sum()
