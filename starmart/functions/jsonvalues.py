@@ -1,7 +1,8 @@
 """Typed reads of JSON text with JSON-type checks.
 
-A line or file body is parsed once into a ``map<string, variant>``: the keys are the object's
-top-level keys (case-sensitive) and each value keeps its JSON type, which
+A line or file body is parsed once, into a struct of the declared top-level keys (matched
+case-sensitively) or, to see every key, a ``map<string, variant>``.  Each value is a variant
+that keeps its JSON type, which
 ``schema_of_variant`` reports (``BIGINT`` for integers that fit 64 bits, ``DECIMAL``/``DOUBLE``
 for other numbers, ``STRING``, ``BOOLEAN``, ``VOID`` for JSON null, ``OBJECT``/``ARRAY``).
 Each field is then read only when its JSON type is the declared one, so a wrong type gives
@@ -14,14 +15,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A JSON text that is exactly one object, allowing white space around it.
-OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
+# White space allowed around a JSON object: space, tab, line feed, vertical tab, form feed, return.
+SPACE = " \t\n\u000b\f\r"
 DIGITS = r"^-?[0-9]+$"
 
 
-def parse_object(text: Column) -> Column:
-    """``map<string, variant>`` of a text that is one JSON object, else null."""
-    return F.when(text.rlike(OBJECT_TEXT), F.from_json(text, "map<string,variant>"))
+def is_object_text(text: Column) -> Column:
+    """Whether a text, white space around it aside, starts with '{' and ends with '}'."""
+    core = F.btrim(text, F.lit(SPACE))
+    return core.startswith("{") & core.endswith("}")
+
+
+def parse_object(text: Column, fields: list[str] | None = None) -> Column:
+    """A text that is one JSON object as a struct of variants of ``fields`` (missing keys
+    null, other keys ignored), or with no ``fields`` as a ``map<string, variant>`` of all its
+    keys; null for any other text."""
+    if fields is None:
+        schema: T.DataType | str = "map<string,variant>"
+    else:
+        schema = T.StructType([T.StructField(f, T.VariantType()) for f in fields])
+    return F.when(is_object_text(text), F.from_json(text, schema))
 
 
 def json_type(value: Column) -> Column:

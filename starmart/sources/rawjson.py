@@ -19,8 +19,8 @@ REASON_NOT_OBJECT = "not one JSON object"
 REASON_NOT_JSON_FILE = "not a .json file"
 
 
-def _parsed(df: DataFrame, text: str) -> DataFrame:
-    return df.withColumn("_obj", parse_object(F.col(text)))
+def _parsed(df: DataFrame, text: str, fields: list[str] | None = None) -> DataFrame:
+    return df.withColumn("_obj", parse_object(F.col(text), fields))
 
 
 def log_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -30,7 +30,7 @@ def log_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     declared JSON type or it is null.  Keys are case-sensitive ('userid' is not userId).
     Returns ``(records, quarantine)``; together they hold every input line once.
     """
-    p = _parsed(lines, "line")
+    p = _parsed(lines, "line", [name for name, _ in LOG_FIELDS])
     obj = F.col("_obj")
     fields = [
         (read_long(obj, "ts", quoted_ok=True) if name == "ts" else read_field(obj, name, dtype)).alias(name)
@@ -51,7 +51,7 @@ def catalog_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     folders and extension.
     """
     is_json = F.col("path").endswith(".json")
-    p = files.withColumn("_obj", F.when(is_json, parse_object(F.col("body"))))
+    p = files.withColumn("_obj", F.when(is_json, parse_object(F.col("body"), [n for n, _ in CATALOG_FIELDS])))
     obj = F.col("_obj")
     fields = [read_field(obj, name, dtype, quoted_numbers=True).alias(name) for name, dtype in CATALOG_FIELDS]
     records = p.where(obj.isNotNull()).select(
@@ -69,7 +69,7 @@ def catalog_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def event_times(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, ts) of every record; ts as epoch ms, null when unreadable."""
-    p = _parsed(lines, "line")
+    p = _parsed(lines, "line", ["ts"])
     return p.where(F.col("_obj").isNotNull()).select(
         "file_name", "line_no", read_long(F.col("_obj"), "ts", quoted_ok=True).alias("ts")
     )
