@@ -9,7 +9,7 @@ built-in expressions in the scan's tasks; no schema inference pass reads the dat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.jsonvalues import json_kind, parse_object, read_field, read_long
@@ -23,6 +23,15 @@ def _parsed(df: DataFrame, text: str, fields: list[str] | None = None) -> DataFr
     return df.withColumn("_obj", parse_object(F.col(text), fields))
 
 
+def _parsed_rows(p: DataFrame, keep: list[Column]) -> DataFrame:
+    """The rows of ``p`` whose text parsed, as the ``keep`` columns.
+
+    Written as a zero-or-one-row generator rather than a filter: a filter would be pushed
+    below the parse and run the JSON parser a second time for every text.
+    """
+    return p.select(F.inline(F.when(F.col("_obj").isNotNull(), F.array(F.struct(*keep)))))
+
+
 def log_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed log events and rejected lines from (file_name, line_no, line) rows.
 
@@ -36,7 +45,7 @@ def log_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         (read_long(obj, "ts", quoted_ok=True) if name == "ts" else read_field(obj, name, dtype)).alias(name)
         for name, dtype in LOG_FIELDS
     ]
-    records = p.where(obj.isNotNull()).select("file_name", "line_no", *fields)
+    records = _parsed_rows(p, [F.col("file_name"), F.col("line_no"), *fields])
     quarantine = p.where(obj.isNull()).select(
         "file_name", "line_no", F.col("line").alias("text"), F.lit(REASON_NOT_OBJECT).alias("reason")
     )
@@ -54,11 +63,14 @@ def catalog_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     p = files.withColumn("_obj", F.when(is_json, parse_object(F.col("body"), [n for n, _ in CATALOG_FIELDS])))
     obj = F.col("_obj")
     fields = [read_field(obj, name, dtype, quoted_numbers=True).alias(name) for name, dtype in CATALOG_FIELDS]
-    records = p.where(obj.isNotNull()).select(
-        "path",
-        "modified_at",
-        F.regexp_extract("path", r"([^/]+)\.json$", 1).alias("track_id"),
-        *fields,
+    records = _parsed_rows(
+        p,
+        [
+            F.col("path"),
+            F.col("modified_at"),
+            F.regexp_extract("path", r"([^/]+)\.json$", 1).alias("track_id"),
+            *fields,
+        ],
     )
     quarantine = p.where(obj.isNull()).select(
         "path",
@@ -70,8 +82,8 @@ def catalog_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 def event_times(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, ts) of every record; ts as epoch ms, null when unreadable."""
     p = _parsed(lines, "line", ["ts"])
-    return p.where(F.col("_obj").isNotNull()).select(
-        "file_name", "line_no", read_long(F.col("_obj"), "ts", quoted_ok=True).alias("ts")
+    return _parsed_rows(
+        p, [F.col("file_name"), F.col("line_no"), read_long(F.col("_obj"), "ts", quoted_ok=True).alias("ts")]
     )
 
 
