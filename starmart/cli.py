@@ -1,7 +1,7 @@
 """Command line: rebuild the star schema from JSON folders or Parquet tables.
 
-    spark-submit -m starmart.cli --catalog s3://bucket/song_data --log s3://bucket/log_data \
-        --out s3://bucket/star [--rules job|notebook] [--format json|parquet]
+    spark-submit --py-files starmart.zip starmart/cli.py --catalog s3://bucket/song_data --log s3://bucket/log_data \
+        --out s3://bucket/star [--rules title|artist] [--format json|parquet]
 
 With ``--format json`` (the default) the catalog folder holds one JSON file per song at any
 depth and the log folder holds JSON-lines files; with ``parquet`` both are typed tables.  The
@@ -25,7 +25,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     ap.add_argument("--catalog", required=True)
     ap.add_argument("--log", required=True)
     ap.add_argument("--out", required=True)
-    ap.add_argument("--rules", choices=["job", "notebook"], default="job")
+    ap.add_argument("--rules", choices=["title", "artist"], default="title")
     ap.add_argument("--format", choices=["json", "parquet"], default="json")
     return ap.parse_args(argv)
 
@@ -40,7 +40,7 @@ def run(spark: SparkSession, argv: list[str] | None = None) -> list[tuple[str, i
     else:
         catalog = spark.read.schema(SONG_CATALOG).parquet(args.catalog)
         log = spark.read.schema(LISTEN_LOG).parquet(args.log)
-    rules = refresh.NOTEBOOK_RULES if args.rules == "notebook" else refresh.JOB_RULES
+    rules = refresh.ARTIST_RULES if args.rules == "artist" else refresh.TITLE_RULES
     return refresh.refresh_all(spark, catalog, log, args.out, rules)
 
 

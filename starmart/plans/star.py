@@ -1,8 +1,7 @@
 """The star schema: songs, artists, users and time dimensions around a fact of song plays.
 
 Plays are log events whose page is exactly ``NextSong``.  The fact matches each play to song
-catalog records, by title alone (the batch job's rule) or by title and artist (the notebook's
-rule, and the default).  Every build is a declarative DataFrame plan, so filters and column
+catalog records, by title alone or by title and artist (the default).  Every build is a declarative DataFrame plan, so filters and column
 pruning reach the Parquet scans.
 """
 
@@ -74,8 +73,7 @@ def users(play_rows: DataFrame) -> DataFrame:
 def times(play_rows: DataFrame, distinct: bool = True, as_strings: bool = False) -> DataFrame:
     """Time dimension: calendar fields of each play second (non-null only).
 
-    ``distinct=True`` keeps one row per second (the job's table); ``False`` one per play (the
-    notebook's).  Seconds are deduplicated before the fields are derived.
+    ``distinct=True`` keeps one row per second; ``False`` one per play.  Seconds are deduplicated before the fields are derived.
     """
     t = play_rows.select(epoch_ms_to_timestamp("ts").alias("start_time")).where(
         F.col("start_time").isNotNull()

@@ -1,6 +1,6 @@
 """Command line: run one streaming job over a folder that raw JSON-lines log files arrive in.
 
-    spark-submit -m starmart.streaming.cli ingest --landing s3a://bucket/log_data \
+    spark-submit --py-files starmart.zip starmart/streaming/cli.py ingest --landing s3a://bucket/log_data \
         --out s3a://bucket/lake/stream --checkpoint s3a://bucket/checkpoints/ingest
 
 Jobs: ``ingest`` (typed records and quarantine), ``dedupe`` (first delivery per event),
