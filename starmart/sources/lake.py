@@ -65,11 +65,6 @@ def read_table(
     return df.select(*(columns or schema.fieldNames()))
 
 
-def row_count(spark: SparkSession, path: str) -> int:
-    """Rows in a written Parquet table (answered from file footers)."""
-    return spark.read.parquet(path).count()
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table at ``path`` has been written by a job that finished.
 
