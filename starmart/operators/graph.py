@@ -12,7 +12,7 @@ def damped_walk_scores(
     edges: DataFrame,
     damping: float = 0.85,
     max_iter: int = 500,
-    tol: float = 1e-12,
+    tol: float = 1e-11,
     check_every: int = 5,
 ) -> DataFrame:
     """Scores summing to 1 with score(v) = (1-d)/N + d * (sum of score(u) w(u,v)/W(u) over
