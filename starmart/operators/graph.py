@@ -28,6 +28,7 @@ def damped_walk_scores(
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    edges = edges.checkpoint()  # built once, then read by the node, weight and transition tables
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     nodes = (
         edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
