@@ -16,7 +16,14 @@ def normalize_text_py(value: str | None) -> str | None:
     return unicodedata.normalize("NFC", value).strip().lower()
 
 
-@F.pandas_udf(T.StringType())
-def normalize_text(values: pd.Series) -> pd.Series:
-    """Vectorized :func:`normalize_text_py`; apply it to distinct texts, not to every event."""
-    return values.map(normalize_text_py, na_action="ignore")
+def _normalizer():
+    # Built inside a function so that Spark ships the code itself to the Python workers,
+    # which then need nothing but the standard library and pandas.
+    def normalize(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: unicodedata.normalize("NFC", v).strip().lower(), na_action="ignore")
+
+    return normalize
+
+
+# Vectorized :func:`normalize_text_py`; apply it to distinct texts, not to every event.
+normalize_text = F.pandas_udf(_normalizer(), T.StringType())

@@ -11,26 +11,33 @@ from pyspark.sql import functions as F
 from starmart.operators.keys import encode_values
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    counts = pd.Series(dtype="int64")
-    names = pd.DataFrame(columns=["song", "artist"], index=pd.Index([], name="key"))
-    seen = 0
-    for pdf in batches:
-        seen += len(pdf)
-        counts = counts.add(pdf["key"].value_counts(), fill_value=0).astype("int64")
-        new = pdf.drop_duplicates("key").set_index("key")[["song", "artist"]]
-        names = pd.concat([names, new[~new.index.isin(names.index)]])
-        if len(counts) > k:
-            cut = counts.nlargest(k + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
-        names = names[names.index.isin(counts.index)]
-    rows = names.reindex(counts.index).reset_index()
-    rows["key"] = counts.index
-    rows["n"] = counts.values
-    yield pd.concat(
-        [rows[["key", "song", "artist", "n"]], pd.DataFrame({"key": [None], "song": [None], "artist": [None], "n": [seen]})],
-        ignore_index=True,
-    )
+def _misra_gries_summary(k: int):
+    """A per-task Misra-Gries summary with at most ``k`` counters, for ``mapInPandas``.
+
+    Built inside a function so that Spark ships the code itself to the Python workers, which
+    then need nothing but pandas.
+    """
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        names = pd.DataFrame(columns=["song", "artist"], index=pd.Index([], name="key"))
+        seen = 0
+        for pdf in batches:
+            seen += len(pdf)
+            counts = counts.add(pdf["key"].value_counts(), fill_value=0).astype("int64")
+            new = pdf.drop_duplicates("key").set_index("key")[["song", "artist"]]
+            names = pd.concat([names, new[~new.index.isin(names.index)]])
+            if len(counts) > k:
+                cut = counts.nlargest(k + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
+            names = names[names.index.isin(counts.index)]
+        rows = names.reindex(counts.index).reset_index()
+        rows["key"] = counts.index
+        rows["n"] = counts.values
+        total = pd.DataFrame({"key": [None], "song": [None], "artist": [None], "n": [seen]})
+        yield pd.concat([rows[["key", "song", "artist", "n"]], total], ignore_index=True)
+
+    return summarize
 
 
 def frequent_pairs(rows: DataFrame, a: str, b: str, share: float, counters: int = 1000) -> DataFrame:
@@ -46,7 +53,7 @@ def frequent_pairs(rows: DataFrame, a: str, b: str, share: float, counters: int
         encode_values([F.col(a), F.col(b)]).alias("key"), F.col(a).alias("song"), F.col(b).alias("artist")
     )
     summaries = keyed.mapInPandas(
-        lambda it: _misra_gries(it, counters), "key string, song string, artist string, n long"
+        _misra_gries_summary(counters), "key string, song string, artist string, n long"
     )
     total = summaries.where(F.col("key").isNull()).agg(F.sum("n").alias("total")).withColumn("_j", F.lit(1))
     merged = (
