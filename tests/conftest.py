@@ -49,7 +49,12 @@ def duck_for(root: str):
 def duck_rows(root: str, sql: str):
     """Run reference SQL; dates stay dates, as Spark returns them."""
     rel = duck_for(root).sql(sql)
-    table = rel.fetch_arrow_table() if hasattr(rel, "fetch_arrow_table") else rel.arrow()
+    if hasattr(rel, "to_arrow_table"):
+        table = rel.to_arrow_table()
+    elif hasattr(rel, "fetch_arrow_table"):
+        table = rel.fetch_arrow_table()
+    else:
+        table = rel.arrow()
     if hasattr(table, "read_all"):
         table = table.read_all()
     return table.to_pandas(date_as_object=True)
