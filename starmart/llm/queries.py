@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import mixing, quality, sharding
-from starmart.llm.storage import saved
+from starmart.llm import linkrank, mixing, pseudonyms, quality, sharding, tokenfiles, warc
+from starmart.llm.storage import new_folder, saved
 
 SHARDS = 8
+#: For these results only; a real key comes from a secret store.
+PSEUDONYM_KEY = "example key"
+URL_RULES = [
+    ("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"),
+]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +51,30 @@ def slot_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
     )
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token ids, read the files back, and return what they hold of each."""
+    out = new_folder(spark, "tokens")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    manifest = tokenfiles.write_tokens(table(spark, folder, "documents"), out, vocabulary)
+    return tokenfiles.read_digests(manifest, out)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, read these back, and return one row for each record."""
+    out = new_folder(spark, "archives")
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    manifest = warc.write_archives(table(spark, folder, "pages"), out, ranges)
+    return warc.read_archives(manifest, out)
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict on every page's url, by rule or by its host's place in the link graph."""
+    return linkrank.judge_pages(table(spark, folder, "pages"), URL_RULES)
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced, and how many values were."""
+    hidden = pseudonyms.pseudonymize(table(spark, folder, "documents"), PSEUDONYM_KEY, changed="n_replaced")
+    return hidden.select("doc_id", "text", "n_replaced")
