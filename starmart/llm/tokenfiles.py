@@ -25,6 +25,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,7 @@ FRAME_BYTES = 1 << 20
 LEVEL = 3
 #: Bytes of text that are tokenized together, and words whose ids a task remembers.
 BLOCK_CHARS = 1 << 21
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 SKIPPABLE_INDEX, SKIPPABLE_SEEK, SEEK_MAGIC, HAS_CHECKSUMS = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1, 0x80
 NO_ID = -(1 << 63)
@@ -51,10 +52,12 @@ MANIFEST = "file string, first_id long, documents long, tokens long, bytes long"
 
 
 class Encoder:
-    """Encodes texts word by word, and each word that comes again from memory.
+    """Encodes texts word by word, each word once and from memory when it comes again.
 
     Byte-level vocabularies never join characters across a space that a visible character
-    follows, so encoding the pieces between such spaces gives the ids of the whole text.
+    follows, so encoding the pieces between such spaces gives the ids of the whole text.  New
+    words are encoded many at a time in one text; the bytes that tokens stand for tell where
+    each word's ids end.
     """
 
     split = re.compile(r" (?=\S)").split
@@ -63,21 +66,36 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        for token, i in vocabulary.items():
+            self.n_bytes[i] = len(token)
         self.known: dict[str, bytes] = {}
 
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(coded.ids, dtype="<u4") for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of words that follow a space."""
+        for start in range(0, len(words), 2_000):
+            some = words[start : start + 2_000]
+            ids = self.ids([" " + " ".join(some)])[0]
+            ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum([len(w.encode()) + 1 for w in some])) + 1
+            coded, at = ids.tobytes(), 0
+            for word, end in zip(some, (4 * ends).tolist()):
+                self.known[word] = coded[at:end]
+                at = end
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian uint32."""
-        pieces = []
-        for text in texts:
-            first, *rest = self.split(text)
-            pieces.append([first, *[" " + word for word in rest]])
-        new = list({piece for words in pieces for piece in words if piece not in self.known})
+        pieces = [self.split(text) for text in texts]
+        firsts = self.ids([words[0] for words in pieces])
+        rest = [words[1:] for words in pieces]
+        new = set(chain.from_iterable(rest))
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {}
-            new = list({piece for words in pieces for piece in words})
-        for piece, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(coded.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in pieces]
+        self.learn(list(new - self.known.keys()))
+        return [first.tobytes() + b"".join(map(self.known.__getitem__, words)) for first, words in zip(firsts, rest)]
 
 
 def blocks_of(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
