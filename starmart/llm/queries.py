@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import linkrank, mixing, pseudonyms, quality, sharding, tokenfiles, warc
+from starmart.llm import latent, linededup, linkrank, mixing, pseudonyms, quality, sharding, shinglejoin, tokenfiles, warc
 from starmart.llm.storage import new_folder, saved
 
 SHARDS = 8
@@ -78,3 +78,18 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced, and how many values were."""
     hidden = pseudonyms.pseudonymize(table(spark, folder, "documents"), PSEUDONYM_KEY, changed="n_replaced")
     return hidden.select("doc_id", "text", "n_replaced")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents joined by near-equal sets of four-word sequences, each with the smallest id of its group."""
+    return shinglejoin.near_copies(table(spark, folder, "documents"), n=4, percent=85)
+
+
+def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, also when lightly reworded."""
+    return latent.find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without lines that nearly repeat an earlier line, and the numbers of those lines."""
+    return linededup.drop_repeated_lines(table(spark, folder, "documents"), removed="removed_lines").select("doc_id", "text", "removed_lines")
