@@ -20,9 +20,9 @@ def bit_map(df: DataFrame, column: str) -> np.ndarray:
     words = df.groupBy(F.shiftright(place, 6).alias("word")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast(`{column}` & 63 as int))")).alias("bits")
     )
-    found = words.toPandas()  # at most BITS / 64 rows
+    found = words.toArrow()  # at most BITS / 64 rows
     bits = np.zeros(BITS // 64, dtype=np.uint64)
-    bits[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return bits
 
 

@@ -7,25 +7,23 @@ from pyspark.sql import functions as F
 
 from starmart.llm.storage import saved
 
-MAX_STEPS = 60
-
 
 def components(links: DataFrame) -> DataFrame:
-    """``id`` and ``component``, the smallest id that links lead to, for every id in ``a`` or ``b``.
+    """``id`` and ``component``, the smallest id that links lead to, for every linked id.
 
-    Each step gives an id the smallest label among its neighbours, then the label of that label,
-    so labels travel twice as far with every step.  Steps are written to the shared folder.
+    In each step every group joins its smallest neighbour, and the links between the groups that
+    result are what is left.  At least half of the groups with links vanish each time.  Steps are
+    written to the shared folder, so a lost executor costs one step.
     """
-    both = saved(links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct(), "links")
-    labels = saved(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("id")).alias("component")), "labels")
-    for _ in range(MAX_STEPS):
-        around = both.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))
-        nearer = labels.join(around, "id").select("id", F.least("component", "near").alias("next"), F.col("component").alias("old"))
-        far = labels.select(F.col("id").alias("next"), F.col("component").alias("farther"))
-        moved = saved(
-            nearer.join(far, "next", "left").select("id", F.least("next", "farther").alias("component"), "old"), "labels"
-        )
-        labels = moved.select("id", "component")
-        if moved.where("component != old").isEmpty():
-            return labels
-    raise RuntimeError(f"labels did not settle in {MAX_STEPS} steps")
+    links = links.select("a", "b").where("a != b")
+    left = saved(links.union(links.select("b", "a")).distinct(), "links")
+    labels = left.select(F.col("a").alias("id"), F.col("a").alias("component")).distinct()
+    while not left.isEmpty():
+        joins = left.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("to"))
+        further = joins.select(F.col("a").alias("to"), F.col("to").alias("next"))
+        joins = saved(joins.join(further, "to").select("a", F.col("next").alias("to")), "joined-groups")
+        moved = joins.select(F.col("a").alias("component"), "to")
+        labels = saved(labels.join(moved, "component", "left").select("id", F.coalesce("to", "component").alias("component")), "labels")
+        ends = left.join(joins, "a").select(F.col("to").alias("_a"), F.col("b").alias("a")).join(joins, "a")
+        left = saved(ends.select(F.col("_a").alias("a"), F.col("to").alias("b")).where("a != b").distinct(), "links")
+    return labels

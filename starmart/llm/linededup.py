@@ -17,16 +17,19 @@ Lines are told apart by 64-bit digests of their word sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.bitfilter import bit_map, may_hold
 from starmart.llm.setpairs import similar_pairs
 from starmart.llm.storage import saved
-from starmart.llm.words import hashed_words, mixed
+from starmart.llm.words import TO_LOWER, hashed_words, mixed
 
 PERCENT = 80
 #: Word counts are kept by hash in so many places; they only decide the order of words.
@@ -39,60 +42,86 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def sets_of_lines(text: str | None) -> Iterator[tuple[int, np.ndarray, int]]:
-    """Number, distinct words and digest of each line that has a word."""
-    for number, line in enumerate((text or "").encode().split(b"\n")):
-        words = np.unique(hashed_words(line))
-        if len(words):
-            yield number, words, int(mixed(mixed(words ^ GOLD).sum(dtype=np.uint64)[None] + np.uint64(len(words)))[0])
+@dataclass
+class Lines:
+    """The lines of a text that have words: their numbers, digests, and distinct words line after line."""
+
+    numbers: np.ndarray
+    digests: np.ndarray
+    sizes: np.ndarray
+    words: np.ndarray
+
+    def starts(self) -> np.ndarray:
+        return np.cumsum(self.sizes) - self.sizes
+
+
+def lines_of(text: str | None) -> Lines | None:
+    parts = [line.split() for line in (text or "").encode().translate(TO_LOWER).split(b"\n")]
+    line = np.repeat(np.arange(len(parts)), np.fromiter(map(len, parts), np.int64, len(parts)))
+    if not len(line):
+        return None
+    words = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(parts)), np.uint64, len(line))
+    order = np.lexsort((words, line))
+    words, line = words[order], line[order]
+    new_line = np.append(True, line[1:] != line[:-1])
+    kept = new_line | np.append(True, words[1:] != words[:-1])
+    words, line, starts = words[kept], line[kept], np.flatnonzero(new_line[kept])
+    sizes = np.diff(np.append(starts, len(words)))
+    sums = np.add.reduceat(mixed(words ^ GOLD), starts)
+    return Lines(line[starts], mixed(mixed(sums) + sizes.astype(np.uint64)), sizes, words)
 
 
 def word_counts(docs: DataFrame) -> np.ndarray:
-    """In how many lines words of each place occur, over all documents."""
+    """How often words of each place occur, over all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(PLACES, dtype=np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                words = [w for _, w, _ in sets_of_lines(text.as_py())]
-                if words:
-                    np.add.at(found, (np.concatenate(words) % PLACES).astype(np.int64), 1)
+            for start in range(0, batch.num_rows, 200):
+                words = [hashed_words((t.as_py() or "").encode()) for t in batch.column(0).slice(start, 200)]
+                found += np.bincount((np.concatenate(words) % PLACES).astype(np.int64), minlength=PLACES)
         places = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(found[places])], names=["place", "n"])
 
-    rows = docs.select(F.col("text").cast("string")).mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    rows = docs.select(F.col("text").cast("string")).mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(PLACES, dtype=np.int64)
-    counts[rows["place"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy()
+    counts[rows["place"].to_numpy()] = rows["n"].to_numpy()
     return np.minimum(counts, 2**31 - 1).astype(np.int32)
 
 
-def prefix_length(size: int, percent: int) -> int:
+def prefix_length(size: np.ndarray, percent: int) -> np.ndarray:
     """How many of its rarest words a line must share one of with any similar line; 0 if only equal lines are similar."""
     least = -(-size * percent // 100)
-    return 0 if least == size and size * 100 // percent == size else size - least + 1
+    return np.where((least == size) & (size * 100 // percent == size), 0, size - least + 1)
+
 
+def over_lines(docs: DataFrame, schema: str, columns_of, rows: np.ndarray | None = None) -> DataFrame:
+    """Run ``columns_of(lines, new)`` over all texts; ``new`` marks lines that the task has not met before.
 
-def over_lines(docs: DataFrame, schema: str, rows_of) -> DataFrame:
-    """Run ``rows_of(words, digest)``, which gives columns of arrays or None, once per task for equal lines."""
+    ``rows`` is a bit map of the keys of documents to read, if not all.
+    """
     names = [c.split()[0] for c in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        found: list[tuple] = []
         for batch in batches:
-            for text in batch.column(0):
-                for _, words, own in sets_of_lines(text.as_py()):
-                    if own not in seen:
-                        seen.add(own)
-                        if rows := rows_of(words, own):
-                            found.append(rows)
-                if len(found) > 5_000:
+            if rows is not None:
+                keys = batch.column(1).to_numpy().view(np.uint64)
+                batch = batch.filter(pa.array(may_hold(rows, keys)))
+            for start in range(0, batch.num_rows, 500):
+                found = []
+                for text in batch.column(0).slice(start, 500):
+                    if lines := lines_of(text.as_py()):
+                        new = []
+                        for own in lines.digests.tolist():
+                            new.append(own not in seen)
+                            seen.add(own)
+                        if any(new):
+                            found.append(columns_of(lines, np.array(new)))
+                if found:
                     yield pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(*found)], names=names)
-                    found = []
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(*found)], names=names)
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(run, schema)
+    return docs.select(F.col("text").cast("string"), row_key()).mapInArrow(run, schema)
 
 
 def signed(values: np.ndarray) -> pa.Array:
@@ -102,18 +131,17 @@ def signed(values: np.ndarray) -> pa.Array:
 def rarest_words(docs: DataFrame, counts: np.ndarray, percent: int, among: np.ndarray | None = None) -> DataFrame:
     """The indexed words of each line, with the line's digest and size and the word's place in the order."""
 
-    def rows(words: np.ndarray, own: int) -> tuple | None:
-        order = np.lexsort((words, counts[(words % PLACES).astype(np.int64)]))[: prefix_length(len(words), percent)]
-        place = np.arange(len(order))
+    def columns(lines: Lines, new: np.ndarray) -> tuple:
+        line = np.repeat(np.arange(len(lines.sizes)), lines.sizes)
+        words = lines.words[np.lexsort((lines.words, counts[(lines.words % PLACES).astype(np.int64)], line))]
+        place = np.arange(len(words)) - lines.starts()[line]
+        kept = new[line] & (place < prefix_length(lines.sizes, percent)[line])
         if among is not None:
-            kept = may_hold(among, words[order])
-            order, place = order[kept], place[kept]
-        if not len(order):
-            return None
-        n = len(order)
-        return signed(words[order]), signed(np.full(n, own, dtype=np.uint64)), pa.array(np.full(n, len(words), np.int32)), pa.array(place.astype(np.int32))
+            kept &= may_hold(among, words)
+        line = line[kept]
+        return signed(words[kept]), signed(lines.digests[line]), pa.array(lines.sizes[line].astype(np.int32)), pa.array(place[kept].astype(np.int32))
 
-    return over_lines(docs, "word long, set_id long, size int, place int", rows)
+    return over_lines(docs, "word long, set_id long, size int, place int", columns)
 
 
 def can_be_similar(percent: int) -> Column:
@@ -130,13 +158,18 @@ def later_matches(docs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame
     held = rarest_words(docs, counts, percent, bit_map(repeated, "word")).distinct().join(repeated, "word", "left_semi")
     held = saved(held.join(firsts, "set_id"), "indexed-words")
 
-    def sets_among(wanted: np.ndarray) -> DataFrame:
-        def row(words: np.ndarray, own: int) -> tuple | None:
-            if not may_hold(wanted, np.array([own], dtype=np.uint64))[0]:
-                return None
-            return signed(np.array([own], dtype=np.uint64)), pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), signed(words))
+    def sets_of(ids: DataFrame) -> DataFrame:
+        """Whole lines, read only from documents where a wanted line occurs first."""
+        wanted = bit_map(ids, "set_id")
+        rows = bit_map(firsts.join(ids, "set_id").select("first.row"), "row")
+
+        def columns(lines: Lines, new: np.ndarray) -> tuple:
+            kept = new & may_hold(wanted, lines.digests)
+            words = lines.words[np.repeat(kept, lines.sizes)]
+            offsets = np.append(0, np.cumsum(lines.sizes[kept])).astype(np.int32)
+            return signed(lines.digests[kept]), pa.ListArray.from_arrays(pa.array(offsets), signed(words))
 
-        return over_lines(docs, "set_id long, elements array<long>", row)
+        return over_lines(docs, "set_id long, elements array<long>", columns, rows)
 
     def matched(earlier: DataFrame, later: DataFrame) -> DataFrame:
         a, b = (d.select("word", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "size", "place", "first")]) for d, x in ((earlier, "a"), (later, "b")))
@@ -145,7 +178,7 @@ def later_matches(docs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame
         pairs = met.groupBy(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "size_a", "size_b").agg(
             F.count("*").alias("shared"), F.max("place_a").alias("last_a"), F.max("place_b").alias("last_b")
         )
-        return similar_pairs(pairs.where(can_be_similar(percent)).select("a", "b"), sets_among, percent).select(F.col("b").alias("set_id")).distinct()
+        return similar_pairs(pairs.where(can_be_similar(percent)).select("a", "b"), sets_of, percent).select(F.col("b").alias("set_id")).distinct()
 
     earliest = held.groupBy("word").agg(F.min(F.struct("first", "set_id", "size", "place")).alias("p")).select("word", "p.*")
     gone = saved(matched(earliest, held), "matched-first")
@@ -157,16 +190,14 @@ def line_table(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [
-                (doc_id, row, number, own) for doc_id, row, text in zip(*(c.to_pylist() for c in batch.columns))
-                for number, _, own in sets_of_lines(text)
-            ]
-            if found:
-                ids, rows, lines, owners = zip(*found)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(rows, pa.int64()), pa.array(lines, pa.int32()), signed(np.array(owners, dtype=np.uint64))],
-                    names=["doc_id", "row", "line", "set_id"],
-                )
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                found = [lines_of(text.as_py()) for text in part.column(2)]
+                at = np.repeat(np.arange(part.num_rows), [len(f.numbers) if f else 0 for f in found])
+                if found := [f for f in found if f]:
+                    numbers, owners = (np.concatenate([getattr(f, c) for f in found]) for c in ("numbers", "digests"))
+                    owned = [part.column(c).take(pa.array(at)) for c in (0, 1)]
+                    yield pa.RecordBatch.from_arrays([*owned, pa.array(numbers.astype(np.int32)), signed(owners)], names=["doc_id", "row", "line", "set_id"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(run, "doc_id long, row long, line int, set_id long")

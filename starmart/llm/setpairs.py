@@ -4,23 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.bitfilter import bit_map
 from starmart.llm.storage import saved
 
 
-def similar_pairs(pairs: DataFrame, sets_among: Callable[[np.ndarray], DataFrame], percent: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of digests whose sets have a Jaccard similarity of ``percent`` or more.
 
-    ``sets_among`` gets a bit map of the digests in question and gives ``set_id`` and ``elements``,
-    so only these sets are shuffled.
+    ``sets_of`` gets the digests in question as ``set_id`` and gives ``set_id`` and ``elements`` for
+    them, and perhaps for some others.
     """
     pairs = saved(pairs, "candidates")
-    ids = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    found = sets_among(bit_map(ids, "set_id")).join(ids, "set_id", "left_semi")
+    ids = saved(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct(), "candidate-sets")
+    found = sets_of(ids).join(ids, "set_id", "left_semi")
     sets = saved(found.groupBy("set_id").agg(F.first("elements").alias("elements")), "sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("elements").alias("of_a"))
     right = sets.select(F.col("set_id").alias("b"), F.col("elements").alias("of_b"))

@@ -67,8 +67,8 @@ def shingles(text: str | None, n: int) -> np.ndarray:
     width = min(n, len(words))
     grams = np.full(len(words) - width + 1, width, dtype=np.uint64)
     for k in range(width):
-        grams = mixed(grams * GOLD + words[k : k + len(grams)])
-    return np.unique(grams)
+        grams = grams * GOLD + words[k : k + len(grams)]
+    return np.unique(mixed(grams))
 
 
 def digest(elements: np.ndarray) -> np.uint64:
@@ -134,22 +134,27 @@ class SegmentIndex:
             yield band, max(room, 0), np.concatenate(keys)
 
 
-def for_texts(docs: DataFrame, n: int, schema: str, rows_of) -> DataFrame:
-    """Run ``rows_of(doc_id, set)``, which gives columns of arrays, over all documents."""
+def for_texts(docs: DataFrame, n: int, schema: str, rows_of, among: np.ndarray | None = None) -> DataFrame:
+    """Run ``rows_of(doc_id, set, seen)``, which gives columns of arrays or None, over all documents.
+
+    ``among`` is a bit map of hashed ids of the documents to read, if not all.
+    """
     names = [c.split()[0] for c in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
+            if among is not None:
+                batch = batch.filter(pa.array(may_hold(among, batch.column(2).to_numpy().view(np.uint64))))
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                found = [rows_of(i.as_py(), shingles(t.as_py(), n), seen) for i, t in zip(*part.columns)]
+                found = [rows_of(i.as_py(), shingles(t.as_py(), n), seen) for i, t in zip(*part.columns[:2])]
                 found = [f for f in found if f is not None]
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(*found)], names=names)
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(run, schema)
+    doc_id = F.col("doc_id").cast("long")
+    return docs.select(doc_id.alias("doc_id"), F.col("text").cast("string").alias("text"), F.xxhash64(doc_id)).mapInArrow(run, schema)
 
 
 def signed(values: np.ndarray) -> pa.Array:
@@ -196,10 +201,15 @@ def keys_of(docs: DataFrame, n: int, percent: int, among: np.ndarray | None = No
     return for_texts(docs, n, "key long, set_id long, size long, meta long", rows)
 
 
-def verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
+def verified(docs: DataFrame, members: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of digests whose sets are similar enough."""
 
-    def sets_among(wanted: np.ndarray) -> DataFrame:
+    def sets_of(ids: DataFrame) -> DataFrame:
+        """Whole sets, read only from one document for each."""
+        wanted = bit_map(ids, "set_id")
+        holders = members.join(ids, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+        holders = bit_map(holders.select(F.xxhash64("doc_id").alias("holder")), "holder")
+
         def row(_: int | None, elements: np.ndarray, seen: set) -> tuple | None:
             own = digest(elements)
             if not len(elements) or int(own) in seen or not may_hold(wanted, np.array([own]))[0]:
@@ -208,12 +218,12 @@ def verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFra
             offsets = pa.array([0, len(elements)], pa.int32())
             return signed(np.array([own])), pa.ListArray.from_arrays(offsets, signed(elements))
 
-        return for_texts(docs, n, "set_id long, elements array<long>", row)
+        return for_texts(docs, n, "set_id long, elements array<long>", row, holders)
 
-    return similar_pairs(pairs, sets_among, percent)
+    return similar_pairs(pairs, sets_of, percent)
 
 
-def link_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
+def link_sets(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
     """Links between digests of similar sets, enough to connect every component."""
     counted = keys_of(docs, n, percent).groupBy("key").agg(
         F.count("*").alias("sets"), F.min("set_id").alias("pivot"), F.max("set_id").alias("_last")
@@ -227,7 +237,7 @@ def link_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     to_pivot = meeting.where("set_id != pivot").groupBy("pivot", "set_id", "size", "meta").agg(F.count("*").alias("shared"))
     to_pivot = to_pivot.where(F.col("shared") >= F.least(F.lit(PIVOT_KEYS), F.col("meta").bitwiseAND(ROOM) + 1)).join(sizes, "pivot")
     to_pivot = to_pivot.where(alike(F.col("size"), F.col("pivot_size"))).select(F.col("pivot").alias("a"), F.col("set_id").alias("b"))
-    first = verified(docs, to_pivot.distinct(), n, percent)
+    first = verified(docs, members, to_pivot.distinct(), n, percent)
 
     # keys that very many sets have are dropped by those that can spare them
     groups = components(first).withColumnRenamed("id", "set_id")
@@ -249,14 +259,14 @@ def link_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     pairs = pairs.groupBy(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "band").agg(
         F.count("*").alias("shared"), F.min(F.least("needed_a", "needed_b")).alias("needed")
     )
-    second = verified(docs, pairs.where("shared >= needed").select("a", "b").distinct(), n, percent)
+    second = verified(docs, members, pairs.where("shared >= needed").select("a", "b").distinct(), n, percent)
     return first.union(second)
 
 
 def near_copies(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Every document's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id its links lead to."""
     members = saved(membership(docs, n), "members")
-    groups = components(link_sets(docs, n, percent)).withColumnRenamed("id", "set_id")
+    groups = components(link_sets(docs, members, n, percent)).withColumnRenamed("id", "set_id")
     joined = saved(members.join(groups, "set_id", "left").withColumn("_group", F.coalesce("component", "set_id")), "grouped")
     smallest = joined.where("_group is not null").groupBy("_group").agg(F.min("doc_id").alias("_smallest"))
     return joined.join(smallest, "_group", "left").select(
@@ -266,6 +276,7 @@ def near_copies(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> Data
 
 def keep_first(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` whose document has the smallest id of its component, each id once."""
-    first = near_copies(docs, n, percent).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(first.withColumnRenamed("doc_id", "_first"), F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    found = saved(near_copies(docs, n, percent), "near-copies")
+    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("_first")).agg(F.count("*").alias("_rows"))
+    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    return kept if first.where("_rows > 1").isEmpty() else kept.dropDuplicates(["doc_id"])

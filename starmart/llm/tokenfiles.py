@@ -71,12 +71,23 @@ class Encoder:
         for token, i in vocabulary.items():
             self.n_bytes[i] = len(token)
         self.known: dict[str, bytes] = {}
+        self.marks = {mark: self.ids([mark])[0].tobytes() for mark in ",."}
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(coded.ids, dtype="<u4") for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, words: list[str]) -> None:
-        """Remember the ids of words that follow a space."""
+    def learn(self, words: set[str]) -> None:
+        """Remember the ids of words that follow a space.
+
+        A comma or full stop after a letter is a token of its own, so such words take the ids of
+        the word without it.
+        """
+        marked = [word for word in words if word[-1] in self.marks and word[-2:-1].isalpha()]
+        self.learn_plain(list((words.difference(marked) | {word[:-1] for word in marked}) - self.known.keys()))
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.marks[word[-1]]
+
+    def learn_plain(self, words: list[str]) -> None:
         for start in range(0, len(words), 2_000):
             some = words[start : start + 2_000]
             ids = self.ids([" " + " ".join(some)])[0]
@@ -94,7 +105,7 @@ class Encoder:
         new = set(chain.from_iterable(rest))
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {}
-        self.learn(list(new - self.known.keys()))
+        self.learn(new - self.known.keys())
         return [first.tobytes() + b"".join(map(self.known.__getitem__, words)) for first, words in zip(firsts, rest)]
 
 
