@@ -20,21 +20,32 @@ SPACE = " \t\n\u000b\f\r"
 DIGITS = r"^-?[0-9]+$"
 
 
-def is_object_text(text: Column) -> Column:
-    """Whether a text, white space around it aside, starts with '{' and ends with '}'."""
-    core = F.btrim(text, F.lit(SPACE))
-    return core.startswith("{") & core.endswith("}")
+# Only what the JSON standard allows.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END = "\u0001end"
 
 
 def parse_object(text: Column, fields: list[str] | None = None) -> Column:
     """A text that is one JSON object as a struct of variants of ``fields`` (missing keys
     null, other keys ignored), or with no ``fields`` as a ``map<string, variant>`` of all its
-    keys; null for any other text."""
+    keys; null for any other text.
+
+    Spark's parser stops after the first value of a text and ignores what follows.  So the text
+    is parsed as the first element of an array, with an end marker as the second: the marker
+    arrives only if everything before it is exactly one valid element.
+    """
     if fields is None:
-        schema: T.DataType | str = "map<string,variant>"
+        element: T.DataType = T.MapType(T.StringType(), T.VariantType())
     else:
-        schema = T.StructType([T.StructField(f, T.VariantType()) for f in fields])
-    return F.when(is_object_text(text), F.from_json(text, schema))
+        element = T.StructType([T.StructField(f, T.VariantType()) for f in [*fields, END]])
+    core = F.btrim(text, F.lit(SPACE))
+    length = F.length(core)
+    closed = F.concat(F.lit("["), core, F.lit(',{"\\u0001end":'), length.cast("string"), F.lit("}]"))
+    parsed = F.from_json(closed, T.ArrayType(element), STRICT)
+    marker = lambda found: F.try_variant_get(F.get(found, F.lit(1))[END], "$", "bigint")
+    # the lambda names the parsed value, so that it is computed once
+    whole = F.transform(F.array(parsed), lambda p: F.when((F.size(p) == 2) & (marker(p) == length), F.get(p, F.lit(0))))
+    return F.when(core.startswith("{") & core.endswith("}"), F.get(whole, F.lit(0)))
 
 
 def json_type(value: Column) -> Column:

@@ -9,13 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def normalize_text_py(value: str | None) -> str | None:
-    """Unicode NFC, surrounding white space removed, then full Unicode lower-casing."""
-    if value is None:
-        return None
-    return unicodedata.normalize("NFC", value).strip().lower()
-
-
 def _normalizer():
     # Built inside a function so that Spark ships the code itself to the Python workers,
     # which then need nothing but the standard library and pandas.
@@ -25,5 +18,6 @@ def _normalizer():
     return normalize
 
 
-# Vectorized :func:`normalize_text_py`; apply it to distinct texts, not to every event.
+# Unicode NFC, surrounding white space removed, then full Unicode lower-casing.
+# Apply it to distinct texts, not to every event.
 normalize_text = F.pandas_udf(_normalizer(), T.StringType())

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.jsonvalues import digits_to_long
 
 CALENDAR_FIELDS = ["hour", "day", "week", "month", "year", "week_day"]
 
@@ -28,11 +27,6 @@ def epoch_ms_to_timestamp(ts: Column | str) -> Column:
     return F.timestamp_millis(c - c % 1000)
 
 
-def epoch_text_to_timestamp(ts_text: Column | str) -> Column:
-    """Event time given as text (a JSON number or a quoted digit string) to a timestamp."""
-    return epoch_ms_to_timestamp(digits_to_long(_col(ts_text)))
-
-
 def calendar_columns(start_time: Column | str) -> dict[str, Column]:
     """hour, day of month, ISO week, month, calendar year and weekday (Monday 0 .. Sunday 6).
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs.common import catalog, log
-from starmart.plans import approx, listening, matching, quality
+from starmart.plans import analysis, approx, listening, matching, quality
 from starmart.plans.star import plays
+from starmart.session import output_root
 
 
 def top_songs(spark: SparkSession, root: str) -> DataFrame:
@@ -143,3 +144,10 @@ def level_stratified_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def artist_transition_rank(spark: SparkSession, root: str) -> DataFrame:
     return listening.artist_transition_rank(log(spark, root))
+
+
+def artist_monthly_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Write the star tables of all plays, then count from them."""
+    out = output_root(spark, "artist_monthly_plays")
+    analysis.write_monthly_tables(log(spark, root), catalog(spark, root), out)
+    return analysis.artist_monthly_plays(spark, out)

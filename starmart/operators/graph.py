@@ -24,7 +24,7 @@ def damped_walk_scores(
     the shared checkpoint folder, so a step's plan never grows with the steps before it and a
     lost executor recomputes one step at most.  Every ``check_every`` steps the L1 change is
     measured; iteration stops once it is below ``tol`` (the remaining error is then below
-    ``tol * d / (1 - d)``).
+    ``tol * d / (1 - d)``).  Scores that have not settled after ``max_iter`` steps are an error.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -72,5 +72,5 @@ def damped_walk_scores(
             done = change is not None and change < tol
         score = nxt
         if done:
-            break
-    return score.select("node", "score")
+            return score.select("node", "score")
+    raise RuntimeError(f"scores did not settle in {max_iter} steps")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import encode_values
+from starmart.session import ensure_checkpoint_dir
 
 
 def _misra_gries_summary(k: int):
@@ -49,12 +50,13 @@ def frequent_pairs(rows: DataFrame, a: str, b: str, share: float, counters: int
     counters every pair at or above ``share`` is reported, none below ``share - 0.001`` is,
     and each estimate is within 0.001 of the total.  Null values are values.
     """
+    ensure_checkpoint_dir(rows.sparkSession)
     keyed = rows.select(
         encode_values([F.col(a), F.col(b)]).alias("key"), F.col(a).alias("song"), F.col(b).alias("artist")
     )
     summaries = keyed.mapInPandas(
         _misra_gries_summary(counters), "key string, song string, artist string, n long"
-    )
+    ).checkpoint()  # read twice below, computed once
     total = summaries.where(F.col("key").isNull()).agg(F.sum("n").alias("total")).withColumn("_j", F.lit(1))
     merged = (
         summaries.where(F.col("key").isNotNull())

@@ -183,24 +183,20 @@ def new_users_daily(log: DataFrame) -> DataFrame:
 
 
 def first_upgrade(log: DataFrame) -> DataFrame:
-    """First paid event preceded by a free one, per user, and the last free event before it."""
-    ev = log.where((F.col("userId") != "") & F.col("ts").isNotNull()).select("userId", "ts", "level")
-    free = ev.where(F.col("level") == "free")
-    paid = ev.where(F.col("level") == "paid")
-    first_free = free.groupBy("userId").agg(F.min("ts").alias("min_free"))
-    upgrade = (
-        paid.join(first_free, "userId")
-        .where(F.col("ts") > F.col("min_free"))
-        .groupBy("userId")
-        .agg(F.min("ts").alias("upgrade_ts"))
-    )
-    last_free = (
-        free.join(upgrade, "userId")
-        .where(F.col("ts") < F.col("upgrade_ts"))
-        .groupBy("userId", "upgrade_ts")
-        .agg(F.max("ts").alias("last_free_ts"))
-    )
-    return last_free.select("userId", "last_free_ts", "upgrade_ts")
+    """First paid event preceded by a free one, per user, and the last free event before it.
+
+    The time of the last free event is carried along each user's events in (user, hour) slices,
+    so a user with a large share of all events is spread over many tasks.  At equal times paid
+    events come first: only strictly earlier free events count.
+    """
+    ev = log.where((F.col("userId") != "") & F.col("ts").isNotNull() & F.col("level").isin("free", "paid"))
+    is_free = F.col("level") == "free"
+    marked = ev.select("userId", "ts", is_free.alias("is_free"), F.when(is_free, F.col("ts")).alias("free_ts")).distinct()
+    hour = F.floor(F.col("ts") / 3_600_000)
+    carried = with_running_max(marked, ["userId"], ["ts", "is_free"], "free_ts", hour, "last_free_ts")
+    upgrades = carried.where(~F.col("is_free") & F.col("last_free_ts").isNotNull())
+    first = upgrades.groupBy("userId").agg(F.min(F.struct("ts", "last_free_ts")).alias("u"))
+    return first.select("userId", F.col("u.last_free_ts").alias("last_free_ts"), F.col("u.ts").alias("upgrade_ts"))
 
 
 def weekly_retention(log: DataFrame) -> DataFrame:

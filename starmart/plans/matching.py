@@ -11,6 +11,8 @@ repeat it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,10 +67,11 @@ def approx_song_listeners(play_rows: DataFrame, catalog: DataFrame, lg_k: int =
     """Plays and an HLL estimate of distinct listeners per played song_id.
 
     One mergeable HLL sketch is built per played (song, artist); sketches of texts that match
-    the same song are unioned.  Small sets are counted exactly by the sketch.
+    the same song are unioned.  Small sets are counted exactly by the sketch.  Ids get a prefix,
+    since sketches leave out empty texts and an empty id is a value.
     """
     counts = play_rows.groupBy("song", "artist").agg(
-        F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("userId", lg_k).alias("sk")
+        F.count(F.lit(1)).alias("n"), F.hll_sketch_agg(F.concat(F.lit("u"), "userId"), lg_k).alias("sk")
     )
     m = _match(counts, catalog_keys(catalog, "song_id"))
     return m.groupBy("song_id").agg(
@@ -89,11 +92,9 @@ def top_artists(play_rows: DataFrame, catalog: DataFrame, n: int = 10) -> DataFr
 def plays_by_release_year(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Plays per release year of the matched records (once per play and year), and songs."""
     m = _match(played_text_counts(play_rows), catalog_keys(catalog, "year", "song_id"))
-    plays = m.select("song", "artist", "year", "n").distinct().groupBy("year").agg(
-        F.sum("n").alias("plays")
-    )
-    songs = m.groupBy("year").agg(F.count_distinct("song_id").alias("songs"))
-    return plays.join(songs, "year").select("year", "plays", "songs")
+    plays = m.select("song", "artist", "year", "n").distinct().groupBy("year").agg(F.sum("n").alias("plays"))
+    songs = m.groupBy(F.col("year").alias("_year")).agg(F.count_distinct("song_id").alias("songs"))
+    return plays.join(songs, F.col("year").eqNullSafe(F.col("_year"))).select("year", "plays", "songs")
 
 
 def title_match_fanout(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -163,34 +164,30 @@ def normalized_title_match(play_rows: DataFrame, catalog: DataFrame) -> DataFram
 
 def orphan_fact_keys(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Fact rows whose start_time, userId, song_id or artist_id is null or missing from its
-    dimension; the fact matches plays to the deduplicated songs table."""
+    dimension; the fact matches plays to the deduplicated songs table.
+
+    The four keys are put in one column and counted per value, so the fact is built once and
+    meets all dimensions in one join.
+    """
     song_dim = star.songs(catalog)
     fact = star.songplays(play_rows, song_dim, star.MATCH_TITLE_ARTIST)
     dims = {
-        "start_time": star.times(play_rows).select("start_time"),
-        "userId": star.users(play_rows).select("userId"),
-        "song_id": song_dim.select("song_id"),
-        "artist_id": star.artists(catalog, dedupe="key").select("artist_id"),
+        "start_time": star.times(play_rows),
+        "userId": star.users(play_rows),
+        "song_id": song_dim,
+        "artist_id": star.artists(catalog, dedupe="key"),
     }
-    parts = []
-    for key, dim in dims.items():
-        per_value = fact.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        known = dim.select(key, F.lit(True).alias("_known"))
-        checked = per_value.join(known, key, "left")
-        parts.append(
-            checked.agg(
-                F.sum("n").alias("fact_rows"),
-                F.sum(F.when(F.col("_known").isNull(), F.col("n")).otherwise(F.lit(0))).alias("missing_rows"),
-            ).select(F.lit(key).alias("key_name"), "fact_rows", "missing_rows")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        "key_name",
-        F.coalesce(F.col("fact_rows"), F.lit(0)).cast("bigint").alias("fact_rows"),
-        F.coalesce(F.col("missing_rows"), F.lit(0)).cast("bigint").alias("missing_rows"),
+    text = lambda key: (F.unix_seconds(key) if key == "start_time" else F.col(key)).cast("string")
+    values = F.explode(F.array(*[F.struct(F.lit(k).alias("key_name"), text(k).alias("value")) for k in dims]))
+    counts = fact.select(values.alias("v")).groupBy("v.key_name", "v.value").agg(F.count("*").alias("n"))
+    known = reduce(DataFrame.unionByName, [d.select(F.lit(k).alias("key_name"), text(k).alias("value"), F.lit(True).alias("_known")) for k, d in dims.items()])
+    # a row for each key, also when there are no facts
+    none = play_rows.sparkSession.createDataFrame([(k, 0, 0) for k in dims], "key_name string, fact_rows long, missing_rows long")
+    checked = counts.join(known, ["key_name", "value"], "left").select(
+        "key_name", F.col("n").alias("fact_rows"), F.when(F.col("_known").isNull(), F.col("n")).otherwise(0).alias("missing_rows")
     )
+    return none.unionByName(checked).groupBy("key_name").agg(F.sum("fact_rows").alias("fact_rows"), F.sum("missing_rows").alias("missing_rows"))
+
 
 _PLAYS = "plays AS (SELECT * FROM listen_log WHERE page = 'NextSong')"
 _KEYS = "(SELECT DISTINCT title, artist_name, {k} FROM song_catalog)"
@@ -229,7 +226,7 @@ py AS (SELECT year, count(*) AS plays FROM plays p
        JOIN {_KEYS.format(k='year')} k ON p.song = k.title AND p.artist = k.artist_name
        GROUP BY year)
 SELECT py.year, py.plays, s.songs FROM py
-JOIN (SELECT year, count(DISTINCT song_id) AS songs FROM m GROUP BY year) s USING (year)
+JOIN (SELECT year, count(DISTINCT song_id) AS songs FROM m GROUP BY year) s ON py.year IS NOT DISTINCT FROM s.year
 """
 
 TITLE_MATCH_FANOUT_SQL = f"""

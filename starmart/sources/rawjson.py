@@ -135,16 +135,25 @@ def read_log_dir(spark: SparkSession, path: str) -> DataFrame:
     """Log files under ``path`` at any depth (``log-data/``, ``log_data/yyyy/mm/``) as
     (file_name, line_no, line) rows; only ``*.json``.
 
-    Each file is read whole and split into numbered lines, so line numbers are exact; the unit
-    of parallelism is the file (logs are rotated into several files per day).
+    Large files are read in splits by several tasks.  Rows of a split have consecutive ids, so a
+    line's number is its place in the split plus the lines of the splits before it; that takes
+    one row per split, not the lines themselves.
     """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
-        .text(path, wholetext=True)
+        .option("lineSep", "\n")
+        .text(path)
     )
     lines = raw.select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("_i", "line"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.regexp_replace("value", r"\r$", "").alias("line"),
+    )
+    splits = lines.groupBy("file_name", "_split").agg(F.min("_id").alias("_first"), F.count("*").alias("_lines"))
+    before = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select(
+        "file_name", "_split", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift")
     )
-    return lines.select("file_name", (F.col("_i") + 1).cast("long").alias("line_no"), "line")
+    return lines.join(starts, ["file_name", "_split"]).select("file_name", (F.col("_id") + F.col("_shift")).alias("line_no"), "line")
