@@ -155,8 +155,9 @@ def later_matches(docs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame
     counts = word_counts(docs)
     words = rarest_words(docs, counts, percent).select("word", "set_id").groupBy("word").agg(F.min("set_id").alias("_low"), F.max("set_id").alias("_high"))
     repeated = saved(words.where("_low != _high").select("word"), "repeated-words")
-    held = rarest_words(docs, counts, percent, bit_map(repeated, "word")).distinct().join(repeated, "word", "left_semi")
-    held = saved(held.join(firsts, "set_id"), "indexed-words")
+    # joined by line first, so that dropping what several tasks found needs no shuffle of its own
+    held = rarest_words(docs, counts, percent, bit_map(repeated, "word")).join(firsts, "set_id").dropDuplicates(["set_id", "word"])
+    held = saved(held.join(repeated, "word", "left_semi"), "indexed-words")
 
     def sets_of(ids: DataFrame) -> DataFrame:
         """Whole lines, read only from documents where a wanted line occurs first."""

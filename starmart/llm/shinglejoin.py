@@ -16,8 +16,9 @@ indexed by what it holds in each segment, and linked sets meet under several of
 
 Candidates are verified on the whole sets.  Documents with equal sets are one node.  Nodes are
 first compared with one pivot under each key, which joins large groups of near copies in linear
-work; after that only pairs from different components are compared.  No link between components is
-lost, and no group is expanded into all of its pairs.
+work; after that only pairs from different components are compared.  So no link between components
+is lost.  The work still grows with the square of a group whose members resemble each other just
+less than the threshold asks: none of its pairs can be ruled out by their keys.
 
 Defined cases: texts without words, and null texts, have an empty set and link with nothing; a text
 with fewer words than an n-gram has its whole sequence as one element.  Repeated rows and repeated
