@@ -3,7 +3,8 @@
 Prose compresses within a narrow band that depends on its length.  Text below the band repeats
 itself or is drawn from few symbols; text above it is close to random.  Both the whole text and
 its fixed-size chunks are compressed with zstandard, so a noisy or repeated stretch also shows
-when the rest of the document is ordinary.
+when the rest of the document is ordinary.  Ratios keep falling with length, so a text longer than
+all labelled ones is judged by consecutive pieces of equal size, of a length many of those have.
 
 Defined cases: a null text has no words and fails the base rules, like an empty one.  Every row
 is judged on its own, so repeated rows and ties agree, an empty table gives an empty result, and
@@ -51,6 +52,8 @@ class Band:
 
     shortest: float
     longest: float
+    #: Only one in twenty texts is longer.
+    usual: float
     middle: tuple[float, ...]
     log_spread: tuple[float, ...]
 
@@ -75,7 +78,7 @@ def fit_band(n_bytes: np.ndarray, ratio: np.ndarray, degree: int) -> Band:
     away = np.maximum(np.abs(ratio - np.polyval(middle, length)), 1e-5)
     # the mean log of a normal variable's distance from its middle is log(standard deviation) - 0.635
     log_spread = np.polyfit(length, np.log(away) + 0.635, 1)
-    return Band(float(length.min()), float(length.max()), tuple(map(float, middle)), tuple(map(float, log_spread)))
+    return Band(float(length.min()), float(length.max()), float(np.quantile(length, 0.95)), tuple(map(float, middle)), tuple(map(float, log_spread)))
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -127,11 +130,21 @@ def base_failed(n_words: int, n_repeat_words: int) -> bool:
     return n_words < MIN_WORDS or 100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words
 
 
-def in_band(n_bytes: int, whole: float, chunk: float, limits: Limits | None) -> bool:
+def piece_ratio(text: bytes, longest: int, compress) -> tuple[int, float]:
+    """Size of the equal pieces, of at most ``longest`` bytes, that cover the text, and their compressed share."""
+    size = -(-len(text) // -(-len(text) // longest))
+    return size, sum(len(compress(text[i : i + size])) for i in range(0, len(text), size)) / len(text)
+
+
+def in_band(text: str | None, n_bytes: int, whole: float, chunk: float, limits: Limits | None, compress) -> bool:
     """Whether both ratios are plausible for a text of this length; chunks count from one full chunk on."""
     if limits is None:
         return WIDE[0] <= whole <= WIDE[1] and WIDE[0] <= chunk <= WIDE[1]
-    return limits[0].holds(n_bytes, whole) and (n_bytes < CHUNK_BYTES or limits[1].holds(n_bytes, chunk))
+    if n_bytes >= CHUNK_BYTES and not limits[1].holds(n_bytes, chunk):
+        return False
+    if n_bytes > round(2 ** limits[0].longest):
+        n_bytes, whole = piece_ratio(text.encode(), round(2 ** limits[0].usual), compress)
+    return limits[0].holds(n_bytes, whole)
 
 
 def measure(docs: DataFrame, keys: list[str], limits: Limits | None = None) -> DataFrame:
@@ -144,10 +157,11 @@ def measure(docs: DataFrame, keys: list[str], limits: Limits | None = None) -> D
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=LEVEL).compress
         for batch in batches:
-            found = [measure_text(text.as_py(), compress) for text in batch.column(n)]
+            texts = batch.column(n).to_pylist()
+            found = [measure_text(text, compress) for text in texts]
             columns = list(zip(*found)) if found else [[]] * 8
             failed = [base_failed(m[0], m[4]) for m in found]
-            kept = [not f and in_band(*m[5:], limits) for f, m in zip(failed, found)]
+            kept = [not f and in_band(text, *m[5:], limits, compress) for f, text, m in zip(failed, texts, found)]
             types = [pa.int64()] * 6 + [pa.float64()] * 2
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:n], *map(pa.array, columns, types), pa.array(failed, pa.bool_()), pa.array(kept, pa.bool_())],
@@ -186,7 +200,9 @@ def keep_good(docs: DataFrame, limits: Limits | None = None) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=LEVEL).compress
         for batch in batches:
-            found = [measure_text(text.as_py(), compress) for text in batch.column(at)]
-            yield batch.filter(pa.array([not base_failed(m[0], m[4]) and in_band(*m[5:], limits) for m in found], pa.bool_()))
+            texts = batch.column(at).to_pylist()
+            found = [measure_text(text, compress) for text in texts]
+            kept = [not base_failed(m[0], m[4]) and in_band(text, *m[5:], limits, compress) for text, m in zip(texts, found)]
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(rows, docs.schema)

@@ -69,6 +69,19 @@ def test_bands_keep_prose_and_reject_noise_and_repetition(spark):
     assert {r.doc_id for r in judged.collect()} == ids
 
 
+def test_texts_longer_than_all_labelled_ones_are_judged_by_pieces(spark):
+    rng = random.Random(11)
+    good = [(i, prose(rng, rng.randrange(150, 600)), "a") for i in range(300)]
+    noise = " ".join(f"{rng.getrandbits(64):x}" for _ in range(3_000))
+    long = [(1000, prose(rng, 20_000), "a"), (1001, prose(rng, 60_000), "a"), (1002, prose(rng, 10_000) + noise, "a")]
+    docs = docs_of(spark, good + long)
+    limits = quality.fit_limits(docs, spark.createDataFrame([(i, 1) for i, *_ in good], "doc_id long, quality int"))
+    # the words here are few, so three of them in a row recur in long texts; only the bands are tested
+    compress = zstandard.ZstdCompressor(level=quality.LEVEL).compress
+    kept = [quality.in_band(t, *quality.measure_text(t, compress)[5:], limits, compress) for _, t, _ in long]
+    assert kept == [True, True, False]
+
+
 def test_ratios_are_those_of_zstandard():
     text = bytes(range(256)) * 10
     compress = zstandard.ZstdCompressor(level=quality.LEVEL).compress
