@@ -6,6 +6,8 @@ that permutes the values of its own format: a card number becomes another valid
 the same separators, a date another date written the same way.  Equal values get equal pseudonyms
 in every document, different values different ones, and whoever holds the key can invert them.
 
+Card numbers are also found in a row of other numbers.
+
 Defined cases: null and empty texts stay as they are, text around the values is untouched, numbers
 that fail their check stay, rows are independent of each other, and all other columns pass through.
 """
@@ -21,12 +23,20 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 MAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)++"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 ISO_DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
-DAY_FIRST = r"(?<![\d./])\d{2}([./])\d{2}\1\d{4}(?!\d)"
-CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d])"
-FOUND = "|".join([MAIL, PHONE, ADDRESS, ISO_DATE, r"(?<![\d./])\d{2}[./]\d{2}[./]\d{4}(?!\d)", CARD])
+SHORT_DATE = r"(?<![\d./])\d{2}([./])\d{2}\1\d{4}(?!\d)"
+ANY_SHORT_DATE = r"(?<![\d./])\d{2}[./]\d{2}[./]\d{4}(?!\d)"
+#: Printed forms of card numbers; the last one also takes in a short number behind a card.
+CARDS = (r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}", r"\d{4}(?:[ -]\d{4}){3}[ -]\d{1,3}")
+PRINTED_CARD = rf"(?:{'|'.join(CARDS[:3])})(?!\d)"
+#: Any other grouping, unless a printed form starts at its second group.
+ODD_CARD = rf"(?!\d+[ -]{PRINTED_CARD})\d(?:[ -]?\d){{12,18}}"
+TEN_DIGITS = r"\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}"
+PHONE = rf"\+\d{{1,3}}[ .-]?{TEN_DIGITS}(?!\d)"
+#: A row of numbers with 13 digits or more, up to the next value of another kind.
+NUMBERS = rf"(?<![\d.-])(?=\d(?:[ -]?\d){{12}})\d++(?:[ -](?!{ADDRESS}|{ISO_DATE}|{ANY_SHORT_DATE})\d++)*+"
+FOUND = "|".join([MAIL, PHONE, ADDRESS, ISO_DATE, ANY_SHORT_DATE, NUMBERS])
 #: Text without these cannot hold a value.
 HINT = r"[0-9]{2}|@"
 
@@ -91,10 +101,42 @@ def luhn_sum(digits: Column, doubled: int) -> Column:
 
 
 def card_pseudonym(value: Column, key: str) -> Column:
-    digits = F.regexp_replace(value, "[^0-9]", "")
     body = permuted_text(F.substr(value, F.lit(1), F.length(value) - 1), key)
     check = F.pmod(-luhn_sum(F.regexp_replace(body, "[^0-9]", ""), 0), F.lit(10))
-    return F.when(luhn_sum(digits, 1) % 10 == 0, F.concat(body, check.cast("string"))).otherwise(value)
+    return F.concat(body, check.cast("string"))
+
+
+def numbers_pseudonym(value: Column, key: str) -> Column:
+    """A row of numbers with its cards replaced, as ``text``, and how many changed, as ``n``.
+
+    Every number may start a card.  Odd groupings of cards are looked for only at
+    the start and behind a value, since many rows of numbers pass the Luhn check somewhere.
+    """
+    parts = F.regexp_extract_all(value, F.lit(r"[0-9]+[ -]?"), 0)
+
+    def step(s: Column, i: Column) -> Column:
+        rest = F.array_join(F.slice(parts, i + 1, F.lit(19)), "")
+        first = lambda form: F.regexp_extract(rest, rf"^(?:{form})(?!\d)", 0)
+        odd = F.when(s["fresh"], first(ODD_CARD)).otherwise("")
+        is_card = lambda c: (c != "") & (luhn_sum(F.regexp_replace(c, "[^0-9]", ""), 1) % 10 == 0)
+        card = F.get(F.filter(F.array(*map(first, CARDS), odd), is_card), F.lit(0))
+        options = F.array(F.struct(card.alias("old")))
+        found = F.filter(options, lambda o: o["old"] != "")
+
+        def replaced(o: Column) -> Column:
+            new = card_pseudonym(o["old"], key)
+            groups = F.size(F.split(o["old"], "[ -]"))
+            mark = F.regexp_extract(F.get(parts, i + groups - 1), "[ -]?$", 0)
+            return F.struct(
+                F.concat(s["text"], new, mark).alias("text"), (s["n"] + (new != o["old"]).cast("int")).alias("n"),
+                (i + groups).alias("next"), F.lit(True).alias("fresh"),
+            )
+
+        kept = F.struct(F.concat(s["text"], F.get(parts, i)).alias("text"), s["n"].alias("n"), (i + 1).alias("next"), F.lit(False).alias("fresh"))
+        return F.when(i < s["next"], s).otherwise(F.coalesce(F.get(F.transform(found, replaced), F.lit(0)), kept))
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("n"), F.lit(0).alias("next"), F.lit(True).alias("fresh"))
+    return F.aggregate(F.sequence(F.lit(0), F.size(parts) - 1), start, step, lambda s: F.struct(s["text"].alias("text"), s["n"].alias("n")))
 
 
 def address_pseudonym(value: Column, key: str) -> Column:
@@ -106,32 +148,34 @@ def address_pseudonym(value: Column, key: str) -> Column:
 
 
 def date_pseudonym(value: Column, year_at: int, month_at: int, day_at: int, written: Callable[[Column], Column], key: str) -> Column:
+    """The date's pseudonym, or null if it is none."""
     part = lambda at, n: F.substr(value, F.lit(at), F.lit(n)).cast("int")
     year, month, day = part(year_at, 4), part(month_at, 2), part(day_at, 2)
     first = F.make_date(year, F.greatest(F.lit(1), F.least(month, F.lit(12))), F.lit(1))
     since = F.date_diff(first, F.lit(FIRST_DAY).cast("date")) + day - 1
     valid = month.between(1, 12) & (day >= 1) & (day <= F.dayofmonth(F.last_day(first))) & since.between(0, DAYS[0] * DAYS[1] - 1)
-    new = F.date_add(F.lit(FIRST_DAY).cast("date"), permuted_number(since, *DAYS, key).cast("int"))
-    return F.when(valid, written(new)).otherwise(value)
+    date_of = lambda n: F.date_add(F.lit(FIRST_DAY).cast("date"), n.cast("int"))
+    new = permuted_number(since, *DAYS, key)
+    return F.when(valid, written(date_of(new)))
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value found by shape, or the value itself if it fails its check."""
+    """The pseudonym of what was found by shape, or the same text if it fails its check, and how many values changed."""
     at = F.instr(value, "@")
     mail = F.concat(permuted_text(F.substr(value, F.lit(1), at - 1), key), F.substr(value, at))
-    code = F.length(F.regexp_extract(value, r"^(.*?)\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}$", 1))
+    code = F.length(F.regexp_extract(value, rf"^(.*?){TEN_DIGITS}$", 1))
     phone = F.concat(F.substr(value, F.lit(1), code), permuted_text(F.substr(value, code + 1), key))
     iso = date_pseudonym(value, 1, 6, 9, lambda d: F.date_format(d, "yyyy-MM-dd"), key)
     mark = F.substr(value, F.lit(3), F.lit(1))
-    day_first = date_pseudonym(
-        value, 7, 4, 1, lambda d: F.concat_ws("", F.date_format(d, "dd"), mark, F.date_format(d, "MM"), mark, F.date_format(d, "yyyy")), key
-    )
-    return (
+    short = lambda *order: lambda d: F.concat_ws("", F.date_format(d, order[0]), mark, F.date_format(d, order[1]), mark, F.date_format(d, "yyyy"))
+    day_first = date_pseudonym(value, 7, 4, 1, short("dd", "MM"), key)
+    new = (
         F.when(at > 0, mail).when(value.startswith("+"), phone)
-        .when(value.rlike(f"^{ISO_DATE}$"), iso).when(value.rlike(f"^{DAY_FIRST}$"), day_first)
-        .when(value.rlike(f"^{ADDRESS}$"), address_pseudonym(value, key)).when(value.rlike(f"^{CARD}$"), card_pseudonym(value, key))
-        .otherwise(value)
+        .when(value.rlike(f"^{ISO_DATE}$"), iso).when(value.rlike(f"^{SHORT_DATE}$"), day_first)
+        .when(value.rlike(f"^{ADDRESS}$"), address_pseudonym(value, key))
     )
+    one = F.get(F.transform(F.array(F.coalesce(new, value)), lambda t: F.struct(t.alias("text"), (t != value).cast("int").alias("n"))), F.lit(0))
+    return F.when(value.rlike(f"^{NUMBERS}$") & ~value.rlike(f"^{ISO_DATE}$"), numbers_pseudonym(value, key)).otherwise(one)
 
 
 def pseudonymize(docs: DataFrame, key: str, text: str = "text", changed: str | None = None) -> DataFrame:
@@ -139,11 +183,11 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text", changed: str | N
     value = F.col(f"`{text}`")
     found = F.when(value.rlike(HINT), F.regexp_extract_all(value, F.lit(FOUND), 0)).otherwise(F.array().cast("array<string>"))
     steps = docs.withColumn("_found", found).withColumn(
-        "_new", F.when(F.size("_found") > 0, F.transform("_found", lambda v: pseudonym(v, key))).otherwise(F.col("_found"))
+        "_new", F.when(F.size("_found") > 0, F.transform("_found", lambda v: pseudonym(v, key)))
     )
     around = F.split(value, FOUND, -1)
-    joined = F.array_join(F.transform(around, lambda part, i: F.concat(part, F.coalesce(F.get("_new", i), F.lit("")))), "")
+    joined = F.array_join(F.transform(around, lambda part, i: F.concat(part, F.coalesce(F.get("_new", i)["text"], F.lit("")))), "")
     steps = steps.withColumn(text, F.when(F.size("_found") > 0, joined).otherwise(value))
     if changed:
-        steps = steps.withColumn(changed, F.size(F.filter(F.arrays_zip("_found", "_new"), lambda z: z["_found"] != z["_new"])))
+        steps = steps.withColumn(changed, F.coalesce(F.aggregate("_new", F.lit(0), lambda n, v: n + v["n"]), F.lit(0)))
     return steps.drop("_found", "_new")

@@ -46,6 +46,16 @@ def test_other_text_stays(spark):
     assert hidden(spark, texts) == [(t, 0) for t in texts]
 
 
+def test_cards_are_found_beside_other_numbers(spark):
+    cards = ["4111 1111 1111 1111", "4111111111111111", "3782 822463 10005", "5500-0055-5555-5559"]
+    around = ["{} 12/27", "{} 123", "7 {}", "12 {} 99", "{} 2024-02-30", "{} 31.02.1999", "{} {}"]
+    got = hidden(spark, [a.format(c, c) for c in cards for a in around])
+    for (text, n), (card, form) in zip(got, [(c, a) for c in cards for a in around]):
+        match = re.fullmatch(form.replace(".", r"\.").replace("{}", "(" + re.sub(r"\d", r"\\d", card) + ")"), text)
+        assert match and n == form.count("{}"), (card, form, text)
+        assert all(m != card and luhn(m) % 10 == 0 for m in match.groups()) and len(set(match.groups())) == 1
+
+
 def test_pseudonyms_are_one_to_one(spark):
     numbers = spark.range(12 * 17).select(pseudonyms.permuted_number(F.col("id"), 12, 17, KEY).alias("p"))
     assert sorted(r.p for r in numbers.collect()) == list(range(12 * 17))
