@@ -6,7 +6,10 @@ that permutes the values of its own format: a card number becomes another valid
 the same separators, a date another date written the same way.  Equal values get equal pseudonyms
 in every document, different values different ones, and whoever holds the key can invert them.
 
-Card numbers are also found in a row of other numbers.
+Phone numbers are international ones with a plus sign, and national ones that start with the trunk
+digit 0 or are grouped like 555-123-4567.  Dates are written year first with hyphens, or with two
+digits for day and month and slashes or dots between; the day comes first if the calendar allows it.
+Card numbers and phone numbers are also found in a row of other numbers.
 
 Defined cases: null and empty texts stay as they are, text around the values is untouched, numbers
 that fail their check stay, rows are independent of each other, and all other columns pass through.
@@ -32,16 +35,25 @@ CARDS = (r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}", r
 PRINTED_CARD = rf"(?:{'|'.join(CARDS[:3])})(?!\d)"
 #: Any other grouping, unless a printed form starts at its second group.
 ODD_CARD = rf"(?!\d+[ -]{PRINTED_CARD})\d(?:[ -]?\d){{12,18}}"
+#: The next digit of a phone number; no other value and no single digit starts behind a separator.
+NEXT = rf"(?:[ ./()-]{{1,2}}(?=\d\d)(?!{ADDRESS}|{ISO_DATE}|{ANY_SHORT_DATE}|{PRINTED_CARD}))?\d"
 TEN_DIGITS = r"\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}"
-PHONE = rf"\+\d{{1,3}}[ .-]?{TEN_DIGITS}(?!\d)"
+PHONE = rf"\+\d{{1,3}}[ .-]?{TEN_DIGITS}(?!\d)|\+[1-9]\d{{0,2}}[ ./()-]{{0,2}}\d(?:{NEXT}){{6,11}}(?!\d)"
+NATIONAL = (
+    r"(?<![\w.+/-])(?:(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    rf"|\(?0[1-9](?:{NEXT}){{7,9}})(?!\d)"
+)
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: A row of numbers with 13 digits or more, up to the next value of another kind.
 NUMBERS = rf"(?<![\d.-])(?=\d(?:[ -]?\d){{12}})\d++(?:[ -](?!{ADDRESS}|{ISO_DATE}|{ANY_SHORT_DATE})\d++)*+"
-FOUND = "|".join([MAIL, PHONE, ADDRESS, ISO_DATE, ANY_SHORT_DATE, NUMBERS])
+FOUND = "|".join([MAIL, PHONE, ADDRESS, ISO_DATE, ANY_SHORT_DATE, NATIONAL, NUMBERS])
 #: Text without these cannot hold a value.
 HINT = r"[0-9]{2}|@"
 
 #: Days that dates are permuted among, from 1900-01-01 to 2099-11-12, as a product of two numbers.
 FIRST_DAY, DAYS = "1900-01-01", (250, 292)
+#: Turns after which a permuted date has surely met a day after the twelfth.
+MOST_TURNS = 60
 CLASSES = (("0", "9", 10), ("a", "z", 26), ("A", "Z", 26))
 
 
@@ -107,9 +119,9 @@ def card_pseudonym(value: Column, key: str) -> Column:
 
 
 def numbers_pseudonym(value: Column, key: str) -> Column:
-    """A row of numbers with its cards replaced, as ``text``, and how many changed, as ``n``.
+    """A row of numbers with its cards and phone numbers replaced, as ``text``, and how many changed, as ``n``.
 
-    Every number may start a card.  Odd groupings of cards are looked for only at
+    Every number may start a card or phone number.  Odd groupings of cards are looked for only at
     the start and behind a value, since many rows of numbers pass the Luhn check somewhere.
     """
     parts = F.regexp_extract_all(value, F.lit(r"[0-9]+[ -]?"), 0)
@@ -120,11 +132,11 @@ def numbers_pseudonym(value: Column, key: str) -> Column:
         odd = F.when(s["fresh"], first(ODD_CARD)).otherwise("")
         is_card = lambda c: (c != "") & (luhn_sum(F.regexp_replace(c, "[^0-9]", ""), 1) % 10 == 0)
         card = F.get(F.filter(F.array(*map(first, CARDS), odd), is_card), F.lit(0))
-        options = F.array(F.struct(card.alias("old")))
+        options = F.array(F.struct(card.alias("old"), F.lit(True).alias("card")), F.struct(first(NATIONAL).alias("old"), F.lit(False).alias("card")))
         found = F.filter(options, lambda o: o["old"] != "")
 
         def replaced(o: Column) -> Column:
-            new = card_pseudonym(o["old"], key)
+            new = F.when(o["card"], card_pseudonym(o["old"], key)).otherwise(permuted_text(o["old"], key))
             groups = F.size(F.split(o["old"], "[ -]"))
             mark = F.regexp_extract(F.get(parts, i + groups - 1), "[ -]?$", 0)
             return F.struct(
@@ -147,15 +159,18 @@ def address_pseudonym(value: Column, key: str) -> Column:
     return F.when(F.array_max(parts) <= 255, F.concat_ws(".", *map(octet, (24, 16, 8, 0)))).otherwise(value)
 
 
-def date_pseudonym(value: Column, year_at: int, month_at: int, day_at: int, written: Callable[[Column], Column], key: str) -> Column:
-    """The date's pseudonym, or null if it is none."""
+def date_pseudonym(value: Column, year_at: int, month_at: int, day_at: int, written: Callable[[Column], Column], key: str, least_day: int = 1) -> Column:
+    """The date's pseudonym, or null if it is none; days from ``least_day`` on are permuted among themselves."""
     part = lambda at, n: F.substr(value, F.lit(at), F.lit(n)).cast("int")
     year, month, day = part(year_at, 4), part(month_at, 2), part(day_at, 2)
     first = F.make_date(year, F.greatest(F.lit(1), F.least(month, F.lit(12))), F.lit(1))
     since = F.date_diff(first, F.lit(FIRST_DAY).cast("date")) + day - 1
-    valid = month.between(1, 12) & (day >= 1) & (day <= F.dayofmonth(F.last_day(first))) & since.between(0, DAYS[0] * DAYS[1] - 1)
+    valid = month.between(1, 12) & (day >= least_day) & (day <= F.dayofmonth(F.last_day(first))) & since.between(0, DAYS[0] * DAYS[1] - 1)
     date_of = lambda n: F.date_add(F.lit(FIRST_DAY).cast("date"), n.cast("int"))
     new = permuted_number(since, *DAYS, key)
+    if least_day > 1:  # permute again until the day is late enough, which keeps the mapping one to one
+        again = lambda n, _: F.when(F.dayofmonth(date_of(n)) >= least_day, n).otherwise(permuted_number(n, *DAYS, key))
+        new = F.aggregate(F.sequence(F.lit(1), F.lit(MOST_TURNS)), new, again)
     return F.when(valid, written(date_of(new)))
 
 
@@ -163,19 +178,21 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of what was found by shape, or the same text if it fails its check, and how many values changed."""
     at = F.instr(value, "@")
     mail = F.concat(permuted_text(F.substr(value, F.lit(1), at - 1), key), F.substr(value, at))
-    code = F.length(F.regexp_extract(value, rf"^(.*?){TEN_DIGITS}$", 1))
+    before_ten = F.length(F.regexp_extract(value, rf"^(.*?){TEN_DIGITS}$", 1))
+    code = F.when(before_ten > 0, before_ten).otherwise(F.length(F.regexp_extract(value, COUNTRY, 0)))
     phone = F.concat(F.substr(value, F.lit(1), code), permuted_text(F.substr(value, code + 1), key))
     iso = date_pseudonym(value, 1, 6, 9, lambda d: F.date_format(d, "yyyy-MM-dd"), key)
     mark = F.substr(value, F.lit(3), F.lit(1))
     short = lambda *order: lambda d: F.concat_ws("", F.date_format(d, order[0]), mark, F.date_format(d, order[1]), mark, F.date_format(d, "yyyy"))
     day_first = date_pseudonym(value, 7, 4, 1, short("dd", "MM"), key)
+    month_first = date_pseudonym(value, 7, 1, 4, short("MM", "dd"), key, least_day=13)
     new = (
         F.when(at > 0, mail).when(value.startswith("+"), phone)
-        .when(value.rlike(f"^{ISO_DATE}$"), iso).when(value.rlike(f"^{SHORT_DATE}$"), day_first)
-        .when(value.rlike(f"^{ADDRESS}$"), address_pseudonym(value, key))
+        .when(value.rlike(f"^{ISO_DATE}$"), iso).when(value.rlike(f"^{SHORT_DATE}$"), F.coalesce(day_first, month_first))
+        .when(value.rlike(f"^{ADDRESS}$"), address_pseudonym(value, key)).when(value.rlike(f"^(?:{NATIONAL})$"), permuted_text(value, key))
     )
     one = F.get(F.transform(F.array(F.coalesce(new, value)), lambda t: F.struct(t.alias("text"), (t != value).cast("int").alias("n"))), F.lit(0))
-    return F.when(value.rlike(f"^{NUMBERS}$") & ~value.rlike(f"^{ISO_DATE}$"), numbers_pseudonym(value, key)).otherwise(one)
+    return F.when(value.rlike(f"^{NUMBERS}$") & ~value.rlike(f"^(?:{ISO_DATE}|{NATIONAL})$"), numbers_pseudonym(value, key)).otherwise(one)
 
 
 def pseudonymize(docs: DataFrame, key: str, text: str = "text", changed: str | None = None) -> DataFrame:

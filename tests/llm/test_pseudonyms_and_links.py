@@ -56,6 +56,24 @@ def test_cards_are_found_beside_other_numbers(spark):
         assert all(m != card and luhn(m) % 10 == 0 for m in match.groups()) and len(set(match.groups())) == 1
 
 
+def test_phone_numbers_in_usual_groupings(spark):
+    phones = [
+        "+44 20 7946 0958", "+49 30 1234567", "+33 1 23 45 67 89", "+44 (0)20 7946 0958", "+442079460958", "555-123-4567", "(555) 123-4567",
+        "1-800-555-0199", "020 7946 0958", "030/1234567", "01 23 45 67 89", "(030) 123 45 67",
+    ]
+    for phone, (text, n) in zip(phones, hidden(spark, [f"call {p}, or write" for p in phones])):
+        assert n == 1 and phone not in text and re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"call {phone}, or write"), (phone, text)
+    got = hidden(spark, ["4111111111111111 555-123-4567", "room 12 555-123-4567"])
+    assert [n for _, n in got] == [2, 1] and not any("555-123-4567" in text for text, _ in got)
+
+
+def test_dates_with_the_month_first(spark):
+    dates = [f"{d:%m/%d/%Y}" for d in (dt.date(1999, 1, 1) + dt.timedelta(i) for i in range(400)) if d.day > 12]
+    got = [t for t, n in hidden(spark, dates)]
+    assert len(set(got)) == len(dates) and all(dt.datetime.strptime(t, "%m/%d/%Y").day > 12 for t in got)
+    assert sum(a != b for a, b in zip(dates, got)) >= len(dates) - 1
+
+
 def test_pseudonyms_are_one_to_one(spark):
     numbers = spark.range(12 * 17).select(pseudonyms.permuted_number(F.col("id"), 12, 17, KEY).alias("p"))
     assert sorted(r.p for r in numbers.collect()) == list(range(12 * 17))
