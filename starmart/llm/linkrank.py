@@ -22,7 +22,7 @@ from starmart.llm.storage import saved
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-LINK = r"""(?i)\shref\s*=\s*["']?\s*([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
+LINK = r"""(?i)\shref\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
 DAMPING = 0.85
 #: Scores settle when a step moves less than this share of all rank.
 SETTLED = 1e-4
@@ -57,7 +57,8 @@ def host_edges(pages: DataFrame) -> DataFrame:
     links = pages.select(
         host_of(F.col("url")).alias("src"), F.explode(F.regexp_extract_all("html", F.lit(LINK), 1)).alias("link")
     )
-    pairs = links.select("src", host_of(F.col("link")).alias("dst")).where("src != '' and dst != '' and src != dst")
+    # a link that starts with // takes the scheme of its page
+    pairs = links.select("src", host_of(F.regexp_replace("link", "^//", "http://")).alias("dst")).where("src != '' and dst != '' and src != dst")
     return pairs.groupBy("src", "dst").agg(F.count("*").alias("links"))
 
 

@@ -87,6 +87,7 @@ PAGES = [
     (4, "http://bad.com", ""), (5, "http://bad.com/z", ""), (6, "http://sub.bad.com/q", ""), (7, None, None), (8, "no scheme", ""),
     (9, "http://friend.net/", "<a class=b HREF='http://sub.bad.com/q?x'>x</a>"), (10, "http://near.net/p", '<a href="/local">'),
     (11, "http://notbad.com/z", ""), (11, "http://notbad.com/z", ""), (12, "http://farther.net/", '<a href=http://friend.net/a>'),
+    (13, "http://short.net/", '<a href="//Sub.bad.com/q?u=http://a.org/">'),
 ]
 
 
@@ -103,7 +104,7 @@ def test_the_longest_rule_wins(judged):
 
 
 def test_distrust_flows_to_hosts_that_link_to_blocked_ones(judged):
-    assert judged[9].verdict == "block" and judged[12].verdict == "block" and judged[9].distrust > judged[12].distrust
+    assert judged[9].verdict == "block" and judged[12].verdict == "block" and judged[13].verdict == "block" and judged[9].distrust > judged[12].distrust
     assert judged[10].verdict == "allow" and judged[10].trust > 0 and judged[11].verdict == "allow"
 
 
