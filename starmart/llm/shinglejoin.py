@@ -36,6 +36,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.llm.bitfilter import bit_map, may_hold
 from starmart.llm.components import components
@@ -264,20 +265,49 @@ def link_sets(docs: DataFrame, members: DataFrame, n: int, percent: int) -> Data
     return first.union(second)
 
 
-def near_copies(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """Every document's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id its links lead to."""
+def grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The members with ``_group``, equal for all sets that links connect and null for empty sets."""
     members = saved(membership(docs, n), "members")
     groups = components(link_sets(docs, members, n, percent)).withColumnRenamed("id", "set_id")
-    joined = saved(members.join(groups, "set_id", "left").withColumn("_group", F.coalesce("component", "set_id")), "grouped")
+    return saved(members.join(groups, "set_id", "left").withColumn("_group", F.coalesce("component", "set_id")), "grouped")
+
+
+def near_copies(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """Every document's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id its links lead to."""
+    joined = grouped(docs, n, percent)
     smallest = joined.where("_group is not null").groupBy("_group").agg(F.min("doc_id").alias("_smallest"))
     return joined.join(smallest, "_group", "left").select(
         "doc_id", "n_shingles", F.coalesce("_smallest", "doc_id").alias("component_id")
     )
 
 
+def with_set_id(docs: DataFrame, n: int) -> DataFrame:
+    """``docs`` with the digest of each document's set as ``_set``, null for an empty one."""
+    names = [*docs.columns, "_set"]
+    at = names.index("text")
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = (shingles(text.as_py(), n) for text in batch.column(at))
+            own = pa.array([int(digest(e).view(np.int64)) if len(e) else None for e in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, own], names=names)
+
+    return docs.mapInArrow(rows, T.StructType([*docs.schema.fields, T.StructField("_set", T.LongType())]))
+
+
 def keep_first(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs`` whose document has the smallest id of its component, each id once."""
-    found = saved(near_copies(docs, n, percent), "near-copies")
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("_first")).agg(F.count("*").alias("_rows"))
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
-    return kept if first.where("_rows > 1").isEmpty() else kept.dropDuplicates(["doc_id"])
+    """One row of ``docs`` for every component, with its smallest id.
+
+    Rows are told apart by id and set together, so different texts stay even if their ids are null
+    or repeated.  Of texts without words, only rows that repeat both id and text are dropped.
+    """
+    sets = grouped(docs, n, percent).groupBy("_group", "doc_id", "set_id").agg(F.count("*").alias("_rows"))
+    row = F.struct(F.col("doc_id").isNull().alias("_no_id"), F.col("doc_id").alias("_first"), F.col("set_id").alias("_own"), "_rows")
+    first = sets.where("_group is not null").groupBy("_group").agg(F.min(row).alias("row"))
+    first = saved(first.select("row").union(sets.where("_group is null").select(row)).select("row.*"), "first-rows")
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_first")) & F.col("_set").eqNullSafe(F.col("_own"))
+    kept = with_set_id(docs, n).join(first, same, "left_semi")
+    if first.where("_rows > 1").isEmpty():
+        return kept.drop("_set")
+    wordless = F.when(F.col("_set").isNull(), F.xxhash64("text"))
+    return kept.withColumn("_wordless", wordless).dropDuplicates(["doc_id", "_set", "_wordless"]).drop("_set", "_wordless")
