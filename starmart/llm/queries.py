@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import latent, linededup, linkrank, mixing, pseudonyms, quality, sharding, shinglejoin, tokenfiles, warc
+from starmart.llm import latent, linededup, linkrank, mixing, pseudonyms, quality, sharding, shinglejoin, simhash, tokenfiles, warc
 from starmart.llm.storage import new_folder, saved
 
 SHARDS = 8
@@ -93,3 +93,8 @@ def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without lines that nearly repeat an earlier line, and the numbers of those lines."""
     return linededup.drop_repeated_lines(table(spark, folder, "documents"), removed="removed_lines").select("doc_id", "text", "removed_lines")
+
+
+def close_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents joined by SimHash fingerprints that differ in three bits at most."""
+    return simhash.near_copies(table(spark, folder, "documents"))
