@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs.common import catalog, log
-from starmart.plans import analysis, approx, listening, matching, quality
+from starmart.plans import analysis, approx, audience, listening, matching, quality
 from starmart.plans.star import plays
 from starmart.session import output_root
 
@@ -151,3 +151,15 @@ def artist_monthly_plays(spark: SparkSession, root: str) -> DataFrame:
     out = output_root(spark, "artist_monthly_plays")
     analysis.write_monthly_tables(log(spark, root), catalog(spark, root), out)
     return analysis.artist_monthly_plays(spark, out)
+
+
+def regional_favourites(spark: SparkSession, root: str) -> DataFrame:
+    return audience.regional_favourites(log(spark, root))
+
+
+def artist_payout_shares(spark: SparkSession, root: str) -> DataFrame:
+    return audience.artist_payout_shares(log(spark, root))
+
+
+def weekly_song_chart(spark: SparkSession, root: str) -> DataFrame:
+    return audience.weekly_song_chart(log(spark, root), catalog(spark, root))

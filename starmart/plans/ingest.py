@@ -26,6 +26,8 @@ def late_log_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+OUTCOMES = ["rejected", "other_page", "no_identity", "repeated", "unmatched", "loaded"]
+
 # DuckDB: lines that are one JSON object, and typed reads of their keys.
 _REC = "json_valid(line) AND json_type(line) = 'OBJECT'"
 
@@ -109,3 +111,23 @@ CATALOG_INGEST_SQL = (
     + ", ".join(_duck_field(n, k, "body", quoted_numbers=True) for n, k in _CATALOG_KINDS)
     + " FROM catalog_files WHERE path LIKE '%.json' AND json_valid(body) AND json_type(body) = 'OBJECT'"
 )
+
+# Each line's outcome by its own window over all lines, counted per file.
+LOAD_RECONCILIATION_SQL = f"""
+WITH r AS (SELECT * FROM ({LOG_INGEST_SQL})),
+play AS (SELECT *, row_number() OVER (PARTITION BY sessionId, itemInSession ORDER BY file_name, line_no) AS delivery
+  FROM r WHERE page = 'NextSong' AND sessionId IS NOT NULL AND itemInSession IS NOT NULL),
+old AS (SELECT DISTINCT sessionId, itemInSession, true AS known FROM listen_log),
+cat AS (SELECT title, artist_name, count(DISTINCT song_id) AS songs FROM
+  (SELECT title, artist_name, song_id FROM song_catalog UNION ALL SELECT title, artist_name, song_id FROM ({CATALOG_INGEST_SQL}))
+  GROUP BY ALL),
+o AS (SELECT l.file_name, CASE WHEN r.line_no IS NULL THEN 'rejected' WHEN r.page IS DISTINCT FROM 'NextSong' THEN 'other_page'
+    WHEN p.line_no IS NULL THEN 'no_identity' WHEN known OR delivery > 1 THEN 'repeated'
+    WHEN coalesce(songs, 0) = 0 THEN 'unmatched' ELSE 'loaded' END AS outcome, songs
+  FROM log_lines l LEFT JOIN r USING (file_name, line_no) LEFT JOIN play p USING (file_name, line_no)
+  LEFT JOIN old ON old.sessionId = p.sessionId AND old.itemInSession = p.itemInSession
+  LEFT JOIN cat ON cat.title = p.song AND cat.artist_name = p.artist)
+SELECT file_name, count(*) AS lines, {", ".join(f"count(*) FILTER (WHERE outcome = '{o}') AS {o}" for o in OUTCOMES)},
+  CAST(coalesce(sum(songs) FILTER (WHERE outcome = 'loaded'), 0) AS BIGINT) AS fact_rows
+FROM o GROUP BY file_name
+"""
