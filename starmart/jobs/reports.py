@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs.common import catalog, log
-from starmart.plans import analysis, approx, audience, listening, matching, quality
-from starmart.plans.star import plays
+from starmart.plans import analysis, approx, audience, history, layout, listening, matching, nearmatch, quality, reach
+from starmart.plans.star import plays, songplays
 from starmart.session import output_root
+from starmart.sources.lake import write_table
 
 
 def top_songs(spark: SparkSession, root: str) -> DataFrame:
@@ -163,3 +164,33 @@ def artist_payout_shares(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_song_chart(spark: SparkSession, root: str) -> DataFrame:
     return audience.weekly_song_chart(log(spark, root), catalog(spark, root))
+
+
+def near_catalog_match(spark: SparkSession, root: str) -> DataFrame:
+    return nearmatch.near_catalog_match(log(spark, root), catalog(spark, root))
+
+
+def artist_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Write the daily summaries, then answer all 7-day and 28-day ranges from them."""
+    path = f"{output_root(spark, 'artist_reach')}/daily_listeners.parquet"
+    reach.write_daily_listeners(log(spark, root), path)
+    return reach.artist_reach(spark, path)
+
+
+def user_history_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Write the user history and the songplays linked to it; returns the songplays."""
+    out = output_root(spark, "user_history_refresh")
+    events = history.user_events(log(spark, root))
+    write_table(events, f"{out}/user_events.parquet")
+    events = spark.read.schema(events.schema).parquet(f"{out}/user_events.parquet")
+    write_table(history.user_versions(events), f"{out}/user_history.parquet")
+    versions = spark.read.parquet(f"{out}/user_history.parquet")
+    write_table(history.songplays_with_versions(log(spark, root), events, versions, catalog(spark, root)), f"{out}/song_plays.parquet")
+    return spark.read.parquet(f"{out}/song_plays.parquet")
+
+
+def songplays_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Write the songplays as a grid of days and artists, and report how many files a lookup opens."""
+    path = f"{output_root(spark, 'songplays_layout')}/song_plays.parquet"
+    layout.write_clustered(songplays(plays(log(spark, root)), catalog(spark, root)), path)
+    return layout.lookups(spark, path)
