@@ -10,15 +10,18 @@ indexed by what it holds in each segment, and linked sets meet under several of
 - A segment may also be indexed with every set that one deletion gives.  It then counts double, so
   fewer and larger segments do.  ``allocate`` weighs the keys this costs against the chance
   encounters it saves, for each band.
-- Larger bands have spare segments, so linked sets share several keys.  A set may drop keys that
-  very many sets have, as long as they are no more than its spare ones, and pairs that share too
-  few of the other keys are passed over without a look at the sets.
+- Larger bands have spare segments, so linked sets share several keys, and pairs that share too few
+  are passed over without a look at the sets.
 
 Candidates are verified on the whole sets.  Documents with equal sets are one node.  Nodes are
 first compared with one pivot under each key, which joins large groups of near copies in linear
 work; after that only pairs from different components are compared.  So no link between components
-is lost.  The work still grows with the square of a group whose members resemble each other just
-less than the threshold asks: none of its pairs can be ruled out by their keys.
+is lost.
+
+Under a key that very many sets have, pairs are not listed even then, since the members of a group
+may all resemble each other just less than the threshold asks.  There, each set is described by how
+it differs from the group's usual elements (``crowded_links``).  Most differences are a set's own, and
+two sets that differ much from the rest can only link if they share many of them.
 
 Defined cases: texts without words, and null texts, have an empty set and link with nothing; a text
 with fewer words than an n-gram has its whole sequence as one element.  Repeated rows and repeated
@@ -30,18 +33,18 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.llm.bitfilter import bit_map, may_hold
 from starmart.llm.components import components
-from starmart.llm.setpairs import similar_pairs
-from starmart.llm.storage import saved
+from starmart.llm.setpairs import similar_pairs, with_sets
+from starmart.llm.storage import free_names, saved
 from starmart.llm.words import hashed_words, mixed
 
 WORDS, PERCENT = 5, 80
@@ -203,11 +206,10 @@ def keys_of(docs: DataFrame, n: int, percent: int, among: np.ndarray | None = No
     return for_texts(docs, n, "key long, set_id long, size long, meta long", rows)
 
 
-def verified(docs: DataFrame, members: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of digests whose sets are similar enough."""
+def set_reader(docs: DataFrame, members: DataFrame, n: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives the whole sets of digests, each read from one document only."""
 
     def sets_of(ids: DataFrame) -> DataFrame:
-        """Whole sets, read only from one document for each."""
         wanted = bit_map(ids, "set_id")
         holders = members.join(ids, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
         holders = bit_map(holders.select(F.xxhash64("doc_id").alias("holder")), "holder")
@@ -222,7 +224,59 @@ def verified(docs: DataFrame, members: DataFrame, pairs: DataFrame, n: int, perc
 
         return for_texts(docs, n, "set_id long, elements array<long>", row, holders)
 
-    return similar_pairs(pairs, sets_of, percent)
+    return sets_of
+
+
+def differences(a: str, b: str) -> Column:
+    return F.concat(F.array_except(a, b), F.array_except(b, a))
+
+
+def crowded_links(apart: DataFrame, percent: int) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Links within groups around a pivot, without listing their pairs.
+
+    ``apart`` has a ``pivot``, a ``set_id``, its ``size``, and in ``differs`` the elements that only one of
+    the two has.  Elements by which most of a group differs from its pivot are the pivot's own fault,
+    so they are turned round: ``differs`` then tells a set from the group's usual elements.
+
+    Two sets link if they differ in no more than ``(100 - percent) / (100 + percent)`` of their sizes
+    together.  ``slack`` is what a set leaves of its part.  If two sets have enough of it together, each
+    also has with the set that has most, so links with that one, which are returned first, connect
+    them all.  Any other two sets that link share differences, the more the less slack they have.  The
+    function returned next finds these, for given components: differences of one set alone are left
+    out, and of the others a set shows only the rarest, as many as a partner could not avoid.
+    """
+    group = ["pivot", "set_id"]
+    listed = apart.select("pivot", F.explode("differs").alias("element")).groupBy("pivot", "element").agg(F.count("*").alias("n"))
+    members = apart.groupBy("pivot").agg(F.count("*").alias("members"))
+    listed = saved(listed.where("n > 1").join(members, "pivot"), "shared-differences")
+    usual = saved(listed.where("2 * n > members").groupBy("pivot").agg(F.collect_list("element").alias("usual")), "usual-differences")
+    apart = apart.join(usual, "pivot", "left").withColumn("usual", F.coalesce("usual", F.expr("array()").cast("array<long>")))
+    apart = apart.withColumn("differs", differences("differs", "usual"))
+    slack = (100 - percent) * F.col("size") - (100 + percent) * F.size("differs")
+    apart = saved(apart.select(*group, "differs", slack.cast("long").alias("slack")), "differences")
+    best = saved(apart.groupBy("pivot").agg(F.max(F.struct("slack", "set_id")).alias("best")), "most-slack")
+    near = apart.join(best, "pivot").where(F.col("slack") + F.col("best.slack") >= 0)
+    near = saved(near.select(F.col("set_id").alias("a"), F.col("best.set_id").alias("b")).where("a != b"), "links-by-slack")
+
+    def others(groups: DataFrame) -> DataFrame:
+        sets = apart.join(groups, "set_id", "left").withColumn("group", F.coalesce("component", "set_id"))
+        mixed_ = sets.groupBy("pivot").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low != _high")
+        needed = F.greatest(F.lit(1), F.ceil(-(F.col("slack") + F.col("best.slack")) / (2 * (100 + percent)))).alias("needed")
+        sets = saved(sets.join(mixed_.select("pivot"), "pivot").join(best, "pivot").select(*group, "group", "slack", "differs", needed), "open-differences")
+        often = listed.select("pivot", "element", F.least("n", F.col("members") - F.col("n")).alias("n")).where("n > 1")
+        rows = sets.select(*group, "group", "needed", F.explode("differs").alias("element")).join(often, ["pivot", "element"])
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("n", "element"))
+        rows = rows.withColumns({"place": place, "shared": F.count("*").over(Window.partitionBy(*group))})
+        rows = saved(rows.where("place <= shared - needed + 1").select(*group, "group", "element"), "rare-differences")
+        a, b = (rows.select("pivot", "element", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "group")]) for x in "ab")
+        pairs = a.join(b, ["pivot", "element"]).where("set_id_a < set_id_b and group_a != group_b").select("pivot", "set_id_a", "set_id_b").distinct()
+        for x in "ab":
+            pairs = pairs.join(sets.select("pivot", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "slack", "differs")]), ["pivot", f"set_id_{x}"])
+        both = F.size(F.array_intersect("differs_a", "differs_b"))
+        enough = F.col("slack_a") + F.col("slack_b") + 2 * (100 + percent) * both >= 0
+        return saved(pairs.where(enough).select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")), "links-by-differences")
+
+    return near, others
 
 
 def link_sets(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
@@ -232,26 +286,30 @@ def link_sets(docs: DataFrame, members: DataFrame, n: int, percent: int) -> Data
     )
     repeated = saved(counted.where("pivot != _last").drop("_last"), "repeated-keys")
     held = keys_of(docs, n, percent, bit_map(repeated, "key")).distinct()
-    meeting = saved(held.join(repeated, "key"), "meeting-sets")
+    meeting = saved(held.join(repeated, "key").withColumn("crowded", F.col("sets") > COMMON), "meeting-sets")
+    sets_of = set_reader(docs, members, n)
 
+    # every set is compared with the pivots of its keys; under crowded keys, without exception
     alike = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
-    sizes = meeting.select(F.col("set_id").alias("pivot"), F.col("size").alias("pivot_size")).distinct()
-    to_pivot = meeting.where("set_id != pivot").groupBy("pivot", "set_id", "size", "meta").agg(F.count("*").alias("shared"))
-    to_pivot = to_pivot.where(F.col("shared") >= F.least(F.lit(PIVOT_KEYS), F.col("meta").bitwiseAND(ROOM) + 1)).join(sizes, "pivot")
-    to_pivot = to_pivot.where(alike(F.col("size"), F.col("pivot_size"))).select(F.col("pivot").alias("a"), F.col("set_id").alias("b"))
-    first = verified(docs, members, to_pivot.distinct(), n, percent)
-
-    # keys that very many sets have are dropped by those that can spare them
-    groups = components(first).withColumnRenamed("id", "set_id")
-    is_common, room = F.col("sets") > COMMON, F.col("meta").bitwiseAND(ROOM)
-    crowded = meeting.where(is_common).groupBy("set_id", "meta").agg(F.count("*").alias("_common"))
-    common = F.coalesce("_common", F.lit(0))
-    open_ = (
-        meeting.join(crowded, ["set_id", "meta"], "left").where(~is_common | (common > room)).join(groups, "set_id", "left")
-        .select(
-            "key", "set_id", "size", F.shiftright("meta", 20).alias("band"), F.coalesce("component", "set_id").alias("group"),
-            (1 + room - F.when(common <= room, common).otherwise(0)).alias("needed"),
-        )
+    room = F.col("meta").bitwiseAND(ROOM)
+    to_pivot = meeting.where("set_id != pivot").groupBy("pivot", "set_id", "meta").agg(F.count("*").alias("shared"), F.max("crowded").alias("crowded"))
+    to_pivot = to_pivot.where(F.col("crowded") | (F.col("shared") >= F.least(F.lit(PIVOT_KEYS), room + 1)))
+    to_pivot = to_pivot.groupBy(F.col("pivot").alias("a"), F.col("set_id").alias("b")).agg(F.max("crowded").alias("crowded"))
+    compared = with_sets(to_pivot, sets_of).select("a", "b", "crowded", F.size("of_a").alias("size_a"), F.size("of_b").alias("size_b"), differences("of_a", "of_b").alias("differs"))
+    enough = (100 - percent) * (F.col("size_a") + F.col("size_b")) >= (100 + percent) * F.size("differs")
+    compared = saved(compared.select("*", enough.alias("linked")).where("crowded or linked"), "compared-with-pivots")
+    links = compared.where("linked").select("a", "b")
+    apart = compared.where("crowded").select(F.col("a").alias("pivot"), F.col("b").alias("set_id"), F.col("size_b").alias("size"), "differs")
+    pivots = compared.where("crowded").select(F.col("a").alias("pivot"), F.col("a").alias("set_id"), F.col("size_a").alias("size"), F.expr("array()").cast("array<long>")).dropDuplicates(["pivot"])
+    near, others = crowded_links(apart.union(pivots), percent)
+    links = links.union(near)
+    groups = components(links).withColumnRenamed("id", "set_id")
+    links = saved(links.union(others(groups)), "links-under-crowded-keys")
+
+    # pairs that meet under no crowded key
+    groups = components(links).withColumnRenamed("id", "set_id")
+    open_ = meeting.where("not crowded").join(groups, "set_id", "left").select(
+        "key", "set_id", "size", F.shiftright("meta", 20).alias("band"), F.coalesce("component", "set_id").alias("group"), (1 + room).alias("needed")
     )
     open_ = saved(open_, "open-keys")
     across = open_.groupBy("key").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low != _high")
@@ -261,8 +319,7 @@ def link_sets(docs: DataFrame, members: DataFrame, n: int, percent: int) -> Data
     pairs = pairs.groupBy(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "band").agg(
         F.count("*").alias("shared"), F.min(F.least("needed_a", "needed_b")).alias("needed")
     )
-    second = verified(docs, members, pairs.where("shared >= needed").select("a", "b").distinct(), n, percent)
-    return first.union(second)
+    return links.union(similar_pairs(pairs.where("shared >= needed").select("a", "b").distinct(), sets_of, percent))
 
 
 def grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -281,9 +338,9 @@ def near_copies(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> Data
     )
 
 
-def with_set_id(docs: DataFrame, n: int) -> DataFrame:
-    """``docs`` with the digest of each document's set as ``_set``, null for an empty one."""
-    names = [*docs.columns, "_set"]
+def with_set_id(docs: DataFrame, n: int, name: str) -> DataFrame:
+    """``docs`` with the digest of each document's set as ``name``, null for an empty one."""
+    names = [*docs.columns, name]
     at = names.index("text")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,7 +349,7 @@ def with_set_id(docs: DataFrame, n: int) -> DataFrame:
             own = pa.array([int(digest(e).view(np.int64)) if len(e) else None for e in sets], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns, own], names=names)
 
-    return docs.mapInArrow(rows, T.StructType([*docs.schema.fields, T.StructField("_set", T.LongType())]))
+    return docs.mapInArrow(rows, T.StructType([*docs.schema.fields, T.StructField(name, T.LongType())]))
 
 
 def keep_first(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -305,9 +362,11 @@ def keep_first(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataF
     row = F.struct(F.col("doc_id").isNull().alias("_no_id"), F.col("doc_id").alias("_first"), F.col("set_id").alias("_own"), "_rows")
     first = sets.where("_group is not null").groupBy("_group").agg(F.min(row).alias("row"))
     first = saved(first.select("row").union(sets.where("_group is null").select(row)).select("row.*"), "first-rows")
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_first")) & F.col("_set").eqNullSafe(F.col("_own"))
-    kept = with_set_id(docs, n).join(first, same, "left_semi")
+    own, wordless = free_names(docs, "_set", "_wordless")
+    marked = with_set_id(docs, n, own)
+    same = marked["doc_id"].cast("long").eqNullSafe(first["_first"]) & marked[own].eqNullSafe(first["_own"])
+    kept = marked.join(first, same, "left_semi")
     if first.where("_rows > 1").isEmpty():
-        return kept.drop("_set")
-    wordless = F.when(F.col("_set").isNull(), F.xxhash64("text"))
-    return kept.withColumn("_wordless", wordless).dropDuplicates(["doc_id", "_set", "_wordless"]).drop("_set", "_wordless")
+        return kept.drop(own)
+    kept = kept.withColumn(wordless, F.when(F.col(own).isNull(), F.xxhash64("text")))
+    return kept.dropDuplicates(["doc_id", own, wordless]).drop(own, wordless)
