@@ -37,7 +37,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,6 +58,8 @@ SPARE, SPARE_FROM = 0.15, 64
 COMMON = 30
 #: Keys that a set shares with a pivot before the two are compared in the first round.
 PIVOT_KEYS = 3
+#: Elements of a block of sets that are compared together, what each set counts beside its own, and columns of one product.
+BLOCK_WEIGHT, SET_WEIGHT, ELEMENTS_AT_ONCE = 1 << 17, 64, 1024
 #: Bits for the spare keys of a set beside its band.
 ROOM = (1 << 20) - 1
 
@@ -231,6 +233,36 @@ def differences(a: str, b: str) -> Column:
     return F.concat(F.array_except(a, b), F.array_except(b, a))
 
 
+def shared_counts(a: pa.ListArray, b: pa.ListArray) -> np.ndarray:
+    """How many elements each list of ``a`` shares with each of ``b``."""
+    rows = [np.repeat(np.arange(len(x)), x.value_lengths().to_numpy()) for x in (a, b)]
+    values = [x.flatten().to_numpy() for x in (a, b)]
+    both = np.intersect1d(*values)
+    shared = np.zeros((len(a), len(b)), dtype=np.float32)
+    for start in range(0, len(both), ELEMENTS_AT_ONCE):
+        part = both[start : start + ELEMENTS_AT_ONCE]
+        sides = []
+        for x, row, value in zip((a, b), rows, values):
+            at = np.minimum(np.searchsorted(part, value), len(part) - 1)
+            held = part[at] == value
+            side = np.zeros((len(x), len(part)), dtype=np.float32)
+            side[row[held], at[held]] = 1
+            sides.append(side)
+        shared += sides[0] @ sides[1].T
+    return shared
+
+
+def linked_groups(batches: Iterator[pa.RecordBatch], price: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of components with a link between two members, where each shared difference makes up for ``price`` of missing slack."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            (in_a, slack_a, a), (in_b, slack_b, b) = ([column[row].values.field(f) for f in range(3)] for column in batch.columns)
+            room = slack_a.to_numpy()[:, None] + slack_b.to_numpy()[None, :] + price * shared_counts(a, b).astype(np.int64)
+            i, j = np.nonzero((room >= 0) & (in_a.to_numpy()[:, None] != in_b.to_numpy()[None, :]))
+            ends = np.unique(np.stack([in_a.to_numpy()[i], in_b.to_numpy()[j]]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(e) for e in ends], names=["a", "b"])
+
+
 def crowded_links(apart: DataFrame, percent: int) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     """Links within groups around a pivot, without listing their pairs.
 
@@ -242,8 +274,8 @@ def crowded_links(apart: DataFrame, percent: int) -> tuple[DataFrame, Callable[[
     together.  ``slack`` is what a set leaves of its part.  If two sets have enough of it together, each
     also has with the set that has most, so links with that one, which are returned first, connect
     them all.  Any other two sets that link share differences, the more the less slack they have.  The
-    function returned next finds these, for given components: differences of one set alone are left
-    out, and of the others a set shows only the rarest, as many as a partner could not avoid.
+    function returned next finds these, for given components: members outside the group's largest
+    component are compared with all members, block by block.
     """
     group = ["pivot", "set_id"]
     listed = apart.select("pivot", F.explode("differs").alias("element")).groupBy("pivot", "element").agg(F.count("*").alias("n"))
@@ -260,21 +292,15 @@ def crowded_links(apart: DataFrame, percent: int) -> tuple[DataFrame, Callable[[
 
     def others(groups: DataFrame) -> DataFrame:
         sets = apart.join(groups, "set_id", "left").withColumn("group", F.coalesce("component", "set_id"))
-        mixed_ = sets.groupBy("pivot").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low != _high")
-        needed = F.greatest(F.lit(1), F.ceil(-(F.col("slack") + F.col("best.slack")) / (2 * (100 + percent)))).alias("needed")
-        sets = saved(sets.join(mixed_.select("pivot"), "pivot").join(best, "pivot").select(*group, "group", "slack", "differs", needed), "open-differences")
-        often = listed.select("pivot", "element", F.least("n", F.col("members") - F.col("n")).alias("n")).where("n > 1")
-        rows = sets.select(*group, "group", "needed", F.explode("differs").alias("element")).join(often, ["pivot", "element"])
-        place = F.row_number().over(Window.partitionBy(*group).orderBy("n", "element"))
-        rows = rows.withColumns({"place": place, "shared": F.count("*").over(Window.partitionBy(*group))})
-        rows = saved(rows.where("place <= shared - needed + 1").select(*group, "group", "element"), "rare-differences")
-        a, b = (rows.select("pivot", "element", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "group")]) for x in "ab")
-        pairs = a.join(b, ["pivot", "element"]).where("set_id_a < set_id_b and group_a != group_b").select("pivot", "set_id_a", "set_id_b").distinct()
-        for x in "ab":
-            pairs = pairs.join(sets.select("pivot", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "slack", "differs")]), ["pivot", f"set_id_{x}"])
-        both = F.size(F.array_intersect("differs_a", "differs_b"))
-        enough = F.col("slack_a") + F.col("slack_b") + 2 * (100 + percent) * both >= 0
-        return saved(pairs.where(enough).select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")), "links-by-differences")
+        weights = sets.withColumn("weight", F.size("differs") + SET_WEIGHT).groupBy("pivot", "group").agg(F.sum("weight").alias("weight"))
+        weights = weights.groupBy("pivot").agg(F.max_by("group", F.struct("weight", "group")).alias("main"), F.max("weight").alias("of_main"), F.sum("weight").alias("of_all"))
+        sets = saved(sets.join(weights.where("of_all > of_main"), "pivot"), "open-differences")
+        block = lambda weight: F.pmod(F.xxhash64("set_id"), F.ceil(weight / BLOCK_WEIGHT)).alias("block")
+        member = F.collect_list(F.struct("group", "slack", "differs"))
+        queries = sets.where("group != main").groupBy("pivot", block(F.col("of_all") - F.col("of_main"))).agg(member.alias("some"))
+        everyone = sets.groupBy("pivot", block(F.col("of_all"))).agg(member.alias("all"))
+        pairs = queries.join(everyone, "pivot").select("some", "all")
+        return saved(pairs.mapInArrow(lambda batches: linked_groups(batches, 2 * (100 + percent)), "a long, b long").distinct(), "links-by-differences")
 
     return near, others
 
