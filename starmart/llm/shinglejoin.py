@@ -58,6 +58,8 @@ SPARE, SPARE_FROM = 0.15, 64
 COMMON = 30
 #: Keys that a set shares with a pivot before the two are compared in the first round.
 PIVOT_KEYS = 3
+#: About how many members of a crowded group tell its usual elements.
+ASKED = 32
 #: Elements of a block of sets that are compared together, what each set counts beside its own, and columns of one product.
 BLOCK_WEIGHT, SET_WEIGHT, ELEMENTS_AT_ONCE = 1 << 17, 64, 1024
 #: Bits for the spare keys of a set beside its band.
@@ -277,15 +279,24 @@ def crowded_links(apart: DataFrame, percent: int) -> tuple[DataFrame, Callable[[
     function returned next finds these, for given components: members outside the group's largest
     component are compared with all members, block by block.
     """
-    group = ["pivot", "set_id"]
-    listed = apart.select("pivot", F.explode("differs").alias("element")).groupBy("pivot", "element").agg(F.count("*").alias("n"))
-    members = apart.groupBy("pivot").agg(F.count("*").alias("members"))
-    listed = saved(listed.where("n > 1").join(members, "pivot"), "shared-differences")
-    usual = saved(listed.where("2 * n > members").groupBy("pivot").agg(F.collect_list("element").alias("usual")), "usual-differences")
+
+    def usual_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for lists in batch.column(1):
+                elements, counts = np.unique(lists.values.flatten().to_numpy(), return_counts=True)
+                found.append(elements[2 * counts > len(lists)])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["pivot", "usual"])
+
+    # which elements are turned round changes the work, never the links, so some members of each group tell enough
+    members = saved(apart.groupBy("pivot").agg(F.count("*").alias("members")), "crowded-groups")
+    asked = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("members") / ASKED)) == 0
+    lists = apart.join(members, "pivot").where(asked).groupBy("pivot").agg(F.collect_list("differs").alias("lists"))
+    usual = saved(lists.mapInArrow(usual_elements, "pivot long, usual array<long>"), "usual-differences")
     apart = apart.join(usual, "pivot", "left").withColumn("usual", F.coalesce("usual", F.expr("array()").cast("array<long>")))
     apart = apart.withColumn("differs", differences("differs", "usual"))
     slack = (100 - percent) * F.col("size") - (100 + percent) * F.size("differs")
-    apart = saved(apart.select(*group, "differs", slack.cast("long").alias("slack")), "differences")
+    apart = saved(apart.select("pivot", "set_id", "differs", slack.cast("long").alias("slack")), "differences")
     best = saved(apart.groupBy("pivot").agg(F.max(F.struct("slack", "set_id")).alias("best")), "most-slack")
     near = apart.join(best, "pivot").where(F.col("slack") + F.col("best.slack") >= 0)
     near = saved(near.select(F.col("set_id").alias("a"), F.col("best.set_id").alias("b")).where("a != b"), "links-by-slack")
