@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.bitfilter import bit_map, may_hold
 from starmart.llm.setpairs import similar_pairs
-from starmart.llm.storage import saved
+from starmart.llm.storage import free_names, saved
 from starmart.llm.words import TO_LOWER, hashed_words, mixed
 
 PERCENT = 80
@@ -212,9 +212,11 @@ def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, removed: str |
     later = saved(later_matches(docs, firsts, percent).withColumn("_gone", F.lit(True)), "later-matches")
     decided = firsts.join(later, "set_id", "left")
     drops = lines.withColumn("_place", place).join(decided, "set_id").where(F.col("_gone").isNotNull() | (F.col("_place") != F.col("first")))
-    drops = saved(drops.groupBy(F.col("row").alias("_row")).agg(F.array_sort(F.collect_set("line")).alias("_lines")), "dropped-lines")
-    joined = docs.withColumn("_own", row_key()).join(drops, F.col("_own") == F.col("_row"), "left")
-    kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_lines", i))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    extra = [F.coalesce("_lines", F.array().cast("array<int>")).alias(removed)] if removed else []
+    own, row, gone = free_names(docs, "_own", "_row", "_lines")
+    drops = saved(drops.groupBy(F.col("row").alias(row)).agg(F.array_sort(F.collect_set("line")).alias(gone)), "dropped-lines")
+    joined = docs.withColumn(own, row_key()).join(drops, F.col(own) == F.col(row), "left")
+    places = lambda parts: F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(gone))
+    kept = F.transform(F.array(F.split("text", "\n", -1)), lambda parts: F.transform(places(parts), lambda i: F.get(parts, i)))
+    text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(F.get(kept, F.lit(0)), "\n"))
+    extra = [F.coalesce(gone, F.array().cast("array<int>")).alias(removed)] if removed else []
     return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns], *extra)

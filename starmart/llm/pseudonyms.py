@@ -22,6 +22,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.storage import free_names
+
 #: Even, so that both halves end where they began.
 ROUNDS = 8
 
@@ -198,13 +200,14 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymize(docs: DataFrame, key: str, text: str = "text", changed: str | None = None) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; ``changed`` names a column for how many values were."""
     value = F.col(f"`{text}`")
+    values, news = free_names(docs, "_found", "_new")
     found = F.when(value.rlike(HINT), F.regexp_extract_all(value, F.lit(FOUND), 0)).otherwise(F.array().cast("array<string>"))
-    steps = docs.withColumn("_found", found).withColumn(
-        "_new", F.when(F.size("_found") > 0, F.transform("_found", lambda v: pseudonym(v, key)))
+    steps = docs.withColumn(values, found).withColumn(
+        news, F.when(F.size(values) > 0, F.transform(values, lambda v: pseudonym(v, key)))
     )
     around = F.split(value, FOUND, -1)
-    joined = F.array_join(F.transform(around, lambda part, i: F.concat(part, F.coalesce(F.get("_new", i)["text"], F.lit("")))), "")
-    steps = steps.withColumn(text, F.when(F.size("_found") > 0, joined).otherwise(value))
+    joined = F.array_join(F.transform(around, lambda part, i: F.concat(part, F.coalesce(F.get(news, i)["text"], F.lit("")))), "")
+    steps = steps.withColumn(text, F.when(F.size(values) > 0, joined).otherwise(value))
     if changed:
-        steps = steps.withColumn(changed, F.coalesce(F.aggregate("_new", F.lit(0), lambda n, v: n + v["n"]), F.lit(0)))
-    return steps.drop("_found", "_new")
+        steps = steps.withColumn(changed, F.coalesce(F.aggregate(news, F.lit(0), lambda n, v: n + v["n"]), F.lit(0)))
+    return steps.drop(values, news)

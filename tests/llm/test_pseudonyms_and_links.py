@@ -127,3 +127,9 @@ def test_empty_tables(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert linkrank.judge_pages(pages, RULES).count() == 0
     assert pseudonyms.pseudonymize(spark.createDataFrame([], "text string"), KEY).count() == 0
+
+
+def test_columns_named_like_helpers_are_kept(spark):
+    docs = spark.createDataFrame([("call +1 555-123-4567", 1, 2)], "text string, _found int, _new int")
+    row = pseudonyms.pseudonymize(docs, KEY, changed="n").first()
+    assert (row["_found"], row["_new"], row.n) == (1, 2, 1) and row.text != "call +1 555-123-4567"
