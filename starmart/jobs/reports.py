@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs.common import catalog, log
-from starmart.plans import analysis, approx, audience, history, layout, listening, matching, nearmatch, quality, reach
+from starmart.plans import analysis, approx, audience, history, layout, listening, matching, moments, nearmatch, quality, reach
 from starmart.plans.star import plays, songplays
 from starmart.session import output_root
 from starmart.sources.lake import write_table
@@ -166,6 +166,18 @@ def weekly_song_chart(spark: SparkSession, root: str) -> DataFrame:
     return audience.weekly_song_chart(log(spark, root), catalog(spark, root))
 
 
+def song_reactions(spark: SparkSession, root: str) -> DataFrame:
+    return moments.song_reactions(log(spark, root))
+
+
+def peak_concurrent_plays(spark: SparkSession, root: str) -> DataFrame:
+    return moments.peak_concurrent_plays(log(spark, root))
+
+
+def upgrade_paths(spark: SparkSession, root: str) -> DataFrame:
+    return moments.upgrade_paths(log(spark, root))
+
+
 def near_catalog_match(spark: SparkSession, root: str) -> DataFrame:
     return nearmatch.near_catalog_match(log(spark, root), catalog(spark, root))
 

@@ -26,7 +26,7 @@ from starmart.sources.rawjson import log_records
 from starmart.streaming import pipelines as sp
 from starmart.streaming.sources import log_text_files
 
-JOBS = ["ingest", "dedupe", "hourly", "active-hourly", "top-sliding", "sessions", "users", "fact-append"]
+JOBS = ["ingest", "dedupe", "hourly", "active-hourly", "top-sliding", "sessions", "users", "fact-append", "advert-upgrades"]
 
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
@@ -60,6 +60,8 @@ def start(spark: SparkSession, argv: list[str] | None = None) -> StreamingQuery:
         return sp.run_active_users_hourly(lines, args.out, args.checkpoint, trigger=trigger)
     if args.job == "sessions":
         return sp.run_session_windows(lines, args.out, args.checkpoint, trigger=trigger)
+    if args.job == "advert-upgrades":
+        return sp.run_advert_upgrades(lines, args.out, args.checkpoint, trigger=trigger)
     if not args.base_log:
         raise SystemExit(f"{args.job} needs --base-log")
     base_log = spark.read.schema(LISTEN_LOG).parquet(args.base_log)
