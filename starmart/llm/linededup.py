@@ -6,8 +6,11 @@ exact.  Words are put in order of rarity; two similar lines must share one of th
 words, so only those are indexed.  Where the shared words stand, and how long the lines are, bounds
 what they can still have in common, which settles most pairs without a look at the whole lines.
 
+Each indexed word also carries a signature of its line: 64 bits, each telling whether an odd number of
+the line's words fall on it.  Signatures of similar lines differ in few bits.
+
 Equal lines are handled once.  Every line is first compared with the earliest one under each word;
-large groups of near copies end there, and only lines still without a match meet all earlier ones.
+large groups of near copies end there, and only lines still without a match meet all others.
 
 Defined cases: lines without words are always kept, a null text stays null, rows that agree in id
 and text are one document, an empty table gives an empty result, and other columns pass through.
@@ -18,23 +21,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.bitfilter import bit_map, may_hold
 from starmart.llm.setpairs import similar_pairs
 from starmart.llm.storage import free_names, saved
-from starmart.llm.words import TO_LOWER, hashed_words, mixed
+from starmart.llm.words import GOLD, TO_LOWER, mixed, placed_words
 
 PERCENT = 80
 #: Word counts are kept by hash in so many places; they only decide the order of words.
 PLACES = 1 << 20
-GOLD = np.uint64(0x9E3779B97F4A7C15)
+#: Texts are worked on together up to this size; a longer one on its own.
+CHUNK_BYTES = 1 << 20
 
 
 def row_key() -> Column:
@@ -42,10 +44,15 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def as_bytes() -> Column:
+    return F.col("text").cast("string").cast("binary").alias("text")
+
+
 @dataclass
 class Lines:
-    """The lines of a text that have words: their numbers, digests, and distinct words line after line."""
+    """The lines with words of some texts: their text and number in it, digest, and distinct words line after line."""
 
+    texts: np.ndarray
     numbers: np.ndarray
     digests: np.ndarray
     sizes: np.ndarray
@@ -55,12 +62,22 @@ class Lines:
         return np.cumsum(self.sizes) - self.sizes
 
 
-def lines_of(text: str | None) -> Lines | None:
-    parts = [line.split() for line in (text or "").encode().translate(TO_LOWER).split(b"\n")]
-    line = np.repeat(np.arange(len(parts)), np.fromiter(map(len, parts), np.int64, len(parts)))
-    if not len(line):
+def chunks(texts: list[bytes | None]) -> Iterator[tuple[int, list[bytes]]]:
+    """Neighbouring texts of about ``CHUNK_BYTES`` together, with the place of the first."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        size += len(text or b"")
+        if size >= CHUNK_BYTES or i == len(texts) - 1:
+            yield start, [t or b"" for t in texts[start : i + 1]]
+            start, size = i + 1, 0
+
+
+def lines_of(texts: list[bytes]) -> Lines | None:
+    joined = b"\n".join(texts).translate(TO_LOWER)
+    words, places = placed_words(joined)
+    if not len(words):
         return None
-    words = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(parts)), np.uint64, len(line))
+    line = np.searchsorted(np.flatnonzero(np.frombuffer(joined, dtype=np.uint8) == 10), places)
     order = np.lexsort((words, line))
     words, line = words[order], line[order]
     new_line = np.append(True, line[1:] != line[:-1])
@@ -68,7 +85,9 @@ def lines_of(text: str | None) -> Lines | None:
     words, line, starts = words[kept], line[kept], np.flatnonzero(new_line[kept])
     sizes = np.diff(np.append(starts, len(words)))
     sums = np.add.reduceat(mixed(words ^ GOLD), starts)
-    return Lines(line[starts], mixed(mixed(sums) + sizes.astype(np.uint64)), sizes, words)
+    ends = np.cumsum([text.count(b"\n") + 1 for text in texts])
+    owner = np.searchsorted(ends, line[starts], side="right")
+    return Lines(owner, line[starts] - np.append(0, ends)[owner], mixed(mixed(sums) + sizes.astype(np.uint64)), sizes, words)
 
 
 def word_counts(docs: DataFrame) -> np.ndarray:
@@ -77,13 +96,13 @@ def word_counts(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(PLACES, dtype=np.int64)
         for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                words = [hashed_words((t.as_py() or "").encode()) for t in batch.column(0).slice(start, 200)]
-                found += np.bincount((np.concatenate(words) % PLACES).astype(np.int64), minlength=PLACES)
+            for _, texts in chunks(batch.column(0).to_pylist()):
+                words, _ = placed_words(b"\n".join(texts).translate(TO_LOWER))
+                found += np.bincount((words % PLACES).astype(np.int64), minlength=PLACES)
         places = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(found[places])], names=["place", "n"])
 
-    rows = docs.select(F.col("text").cast("string")).mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    rows = docs.select(as_bytes()).mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(PLACES, dtype=np.int64)
     counts[rows["place"].to_numpy()] = rows["n"].to_numpy()
     return np.minimum(counts, 2**31 - 1).astype(np.int32)
@@ -96,9 +115,9 @@ def prefix_length(size: np.ndarray, percent: int) -> np.ndarray:
 
 
 def over_lines(docs: DataFrame, schema: str, columns_of, rows: np.ndarray | None = None) -> DataFrame:
-    """Run ``columns_of(lines, new)`` over all texts; ``new`` marks lines that the task has not met before.
+    """Run ``columns_of(lines, new, ages)`` over all texts; ``new`` marks lines that the task has not met before.
 
-    ``rows`` is a bit map of the keys of documents to read, if not all.
+    ``ages`` are the documents' ids.  ``rows`` is a bit map of the keys of documents to read, if not all.
     """
     names = [c.split()[0] for c in schema.split(", ")]
 
@@ -108,82 +127,103 @@ def over_lines(docs: DataFrame, schema: str, columns_of, rows: np.ndarray | None
             if rows is not None:
                 keys = batch.column(1).to_numpy().view(np.uint64)
                 batch = batch.filter(pa.array(may_hold(rows, keys)))
-            for start in range(0, batch.num_rows, 500):
-                found = []
-                for text in batch.column(0).slice(start, 500):
-                    if lines := lines_of(text.as_py()):
-                        new = []
-                        for own in lines.digests.tolist():
-                            new.append(own not in seen)
+            ages = batch.column(2).to_numpy()
+            for start, texts in chunks(batch.column(0).to_pylist()):
+                if lines := lines_of(texts):
+                    new = np.zeros(len(lines.digests), dtype=bool)
+                    for i, own in enumerate(lines.digests.tolist()):
+                        if own not in seen:
+                            new[i] = True
                             seen.add(own)
-                        if any(new):
-                            found.append(columns_of(lines, np.array(new)))
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(*found)], names=names)
+                    yield pa.RecordBatch.from_arrays(columns_of(lines, new, ages[start:][lines.texts]), names=names)
 
-    return docs.select(F.col("text").cast("string"), row_key()).mapInArrow(run, schema)
+    age = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
+    return docs.select(as_bytes(), row_key(), age).mapInArrow(run, schema)
 
 
 def signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def rarest_words(docs: DataFrame, counts: np.ndarray, percent: int, among: np.ndarray | None = None) -> DataFrame:
-    """The indexed words of each line, with the line's digest and size and the word's place in the order."""
+def rarest_words(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
+    """The indexed words of each line, by half their hash, with what :func:`may_be_similar` asks for.
 
-    def columns(lines: Lines, new: np.ndarray) -> tuple:
+    Words that occur only once are left out.
+    """
+
+    def columns(lines: Lines, new: np.ndarray, ages: np.ndarray) -> list:
         line = np.repeat(np.arange(len(lines.sizes)), lines.sizes)
-        words = lines.words[np.lexsort((lines.words, counts[(lines.words % PLACES).astype(np.int64)], line))]
-        place = np.arange(len(words)) - lines.starts()[line]
-        kept = new[line] & (place < prefix_length(lines.sizes, percent)[line])
-        if among is not None:
-            kept &= may_hold(among, words)
+        often = counts[(lines.words % PLACES).astype(np.int64)]
+        order = np.lexsort((often, line))  # equally rare words stay in the order of their hashes
+        words, place = lines.words[order], np.arange(len(order)) - lines.starts()[line]
+        kept = new[line] & (often[order] > 1) & (place < prefix_length(lines.sizes, percent)[line])
+        signatures = np.bitwise_xor.reduceat(np.uint64(1) << (lines.words >> np.uint64(58)), lines.starts())
         line = line[kept]
-        return signed(words[kept]), signed(lines.digests[line]), pa.array(lines.sizes[line].astype(np.int32)), pa.array(place[kept].astype(np.int32))
+        return [
+            pa.array(words[kept].astype(np.uint32).view(np.int32)), signed(lines.digests[line]), signed(signatures[line]),
+            pa.array(lines.sizes[line].astype(np.int32)), pa.array(place[kept].astype(np.int32)), pa.array(ages[line]),
+        ]
 
-    return over_lines(docs, "word long, set_id long, size int, place int", columns)
+    return over_lines(docs, "word int, set_id long, signature long, size int, place int, age long", columns)
 
 
-def can_be_similar(percent: int) -> Column:
-    """What two lines share among their first words and could share after them is enough."""
-    most = F.col("shared") + F.least(F.col("size_a") - F.col("last_a"), F.col("size_b") - F.col("last_b")) - 1
-    return most * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b"))
+def may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether two lines that share a word can be similar; ``a`` and ``b`` stand before their columns' names.
+
+    Their sizes must be close enough, what lies before and after the shared word must leave enough
+    words in common, and their signatures must not differ in more bits than the lines in words.
+    """
+    of = lambda name: (F.col(a + name), F.col(b + name))
+    (size_a, size_b), (place_a, place_b), (sign_a, sign_b) = of("size"), of("place"), of("signature")
+    both = size_a + size_b
+    most = F.least(place_a, place_b) + F.least(size_a - place_a, size_b - place_b)
+    differ = F.bit_count(sign_a.bitwiseXOR(sign_b))
+    return (
+        (F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent)
+        & (most * (100 + percent) >= both * percent)
+        & (differ * (100 + percent) <= both * (100 - percent))
+    )
 
 
 def later_matches(docs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
     """Digests of lines that a similar line comes before; ``firsts`` has each digest's ``first`` occurrence."""
-    counts = word_counts(docs)
-    words = rarest_words(docs, counts, percent).select("word", "set_id").groupBy("word").agg(F.min("set_id").alias("_low"), F.max("set_id").alias("_high"))
-    repeated = saved(words.where("_low != _high").select("word"), "repeated-words")
-    # joined by line first, so that dropping what several tasks found needs no shuffle of its own
-    held = rarest_words(docs, counts, percent, bit_map(repeated, "word")).join(firsts, "set_id").dropDuplicates(["set_id", "word"])
-    held = saved(held.join(repeated, "word", "left_semi"), "indexed-words")
+    held = rarest_words(docs, word_counts(docs), percent).repartition("word")
+    held = held.groupBy("word", "set_id", "place").agg(F.first("signature").alias("signature"), F.first("size").alias("size"), F.min("age").alias("age"))
+    under = Window.partitionBy("word")
+    held = held.select(
+        "*", F.min(F.struct("age", "set_id", "signature", "size", "place")).over(under).alias("p"), F.count("*").over(under).alias("n")
+    ).where("n > 1")
+    earliest = F.when((F.col("p.set_id") != F.col("set_id")) & may_be_similar("", "p.", percent), F.col("p.set_id"))
+    held = saved(held.select("word", "set_id", "signature", "size", "place", earliest.alias("earliest")), "indexed-words")
 
     def sets_of(ids: DataFrame) -> DataFrame:
         """Whole lines, read only from documents where a wanted line occurs first."""
         wanted = bit_map(ids, "set_id")
         rows = bit_map(firsts.join(ids, "set_id").select("first.row"), "row")
 
-        def columns(lines: Lines, new: np.ndarray) -> tuple:
+        def columns(lines: Lines, new: np.ndarray, ages: np.ndarray) -> list:
             kept = new & may_hold(wanted, lines.digests)
             words = lines.words[np.repeat(kept, lines.sizes)]
             offsets = np.append(0, np.cumsum(lines.sizes[kept])).astype(np.int32)
-            return signed(lines.digests[kept]), pa.ListArray.from_arrays(pa.array(offsets), signed(words))
+            return [signed(lines.digests[kept]), pa.ListArray.from_arrays(pa.array(offsets), signed(words))]
 
         return over_lines(docs, "set_id long, elements array<long>", columns, rows)
 
-    def matched(earlier: DataFrame, later: DataFrame) -> DataFrame:
-        a, b = (d.select("word", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "size", "place", "first")]) for d, x in ((earlier, "a"), (later, "b")))
-        sizes = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-        met = a.join(b, "word").where((F.col("first_a") < F.col("first_b")) & sizes)
-        pairs = met.groupBy(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "size_a", "size_b").agg(
-            F.count("*").alias("shared"), F.max("place_a").alias("last_a"), F.max("place_b").alias("last_b")
-        )
-        return similar_pairs(pairs.where(can_be_similar(percent)).select("a", "b"), sets_of, percent).select(F.col("b").alias("set_id")).distinct()
+    def later_of(pairs: DataFrame) -> DataFrame:
+        """The later line of each similar pair."""
+        similar = similar_pairs(pairs.distinct(), sets_of, percent)
+        when = lambda x: firsts.select(F.col("set_id").alias(x), F.col("first").alias(f"first_{x}"))
+        placed = similar.join(when("a"), "a").join(when("b"), "b")
+        return placed.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("set_id")).distinct()
 
-    earliest = held.groupBy("word").agg(F.min(F.struct("first", "set_id", "size", "place")).alias("p")).select("word", "p.*")
-    gone = saved(matched(earliest, held), "matched-first")
-    return gone.union(matched(held, held.join(gone, "set_id", "left_anti")))
+    a, b = F.least("set_id", "earliest"), F.greatest("set_id", "earliest")
+    gone = saved(later_of(held.where("earliest is not null").select(a.alias("a"), b.alias("b"))), "matched-first")
+    # joined after the words are dealt, so that both sides of the next join are dealt once
+    marked = held.drop("earliest").repartition("word").join(gone.withColumn("gone", F.lit(True)), "set_id", "left")
+    a, b = (marked.select("word", *[F.col(c).alias(f"{x}_{c}") for c in ("set_id", "signature", "size", "place", "gone")]) for x in "ab")
+    open_pair = F.col("b_gone").isNull() & (F.col("a_gone").isNotNull() | (F.col("a_set_id") < F.col("b_set_id")))
+    met = a.join(b, "word").where(open_pair & (F.col("a_set_id") != F.col("b_set_id")) & may_be_similar("a_", "b_", percent))
+    return gone.union(later_of(met.select(F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b")))).distinct()
 
 
 def line_table(docs: DataFrame) -> DataFrame:
@@ -191,16 +231,12 @@ def line_table(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                found = [lines_of(text.as_py()) for text in part.column(2)]
-                at = np.repeat(np.arange(part.num_rows), [len(f.numbers) if f else 0 for f in found])
-                if found := [f for f in found if f]:
-                    numbers, owners = (np.concatenate([getattr(f, c) for f in found]) for c in ("numbers", "digests"))
-                    owned = [part.column(c).take(pa.array(at)) for c in (0, 1)]
-                    yield pa.RecordBatch.from_arrays([*owned, pa.array(numbers.astype(np.int32)), signed(owners)], names=["doc_id", "row", "line", "set_id"])
-
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row"), F.col("text").cast("string").alias("text"))
+            for start, texts in chunks(batch.column(2).to_pylist()):
+                if lines := lines_of(texts):
+                    owned = [batch.column(c).take(pa.array(start + lines.texts)) for c in (0, 1)]
+                    yield pa.RecordBatch.from_arrays([*owned, pa.array(lines.numbers.astype(np.int32)), signed(lines.digests)], names=["doc_id", "row", "line", "set_id"])
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row"), as_bytes())
     return rows.mapInArrow(run, "doc_id long, row long, line int, set_id long")
 
 
