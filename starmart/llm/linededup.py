@@ -7,7 +7,8 @@ words, so only those are indexed.  Where the shared words stand, and how long th
 what they can still have in common, which settles most pairs without a look at the whole lines.
 
 Each indexed word also carries a signature of its line: 64 bits, each telling whether an odd number of
-the line's words fall on it.  Signatures of similar lines differ in few bits.
+the line's words fall on it.  Signatures of similar lines differ in few bits.  Long lines carry 256
+bits, since 64 would tell little about them.
 
 Equal lines are handled once.  Every line is first compared with the earliest one under each word;
 large groups of near copies end there, and only lines still without a match meet all others.
@@ -37,6 +38,10 @@ PERCENT = 80
 PLACES = 1 << 20
 #: Texts are worked on together up to this size; a longer one on its own.
 CHUNK_BYTES = 1 << 20
+#: Lines with more words than this have a long signature too.
+LONG_LINE = 96
+#: The 64-bit signature is the long one's four parts laid over each other; the last three are kept.
+SIGNATURES = ("signature", "long_1", "long_2", "long_3")
 
 
 def row_key() -> Column:
@@ -157,14 +162,18 @@ def rarest_words(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame
         order = np.lexsort((often, line))  # equally rare words stay in the order of their hashes
         words, place = lines.words[order], np.arange(len(order)) - lines.starts()[line]
         kept = new[line] & (often[order] > 1) & (place < prefix_length(lines.sizes, percent)[line])
-        signatures = np.bitwise_xor.reduceat(np.uint64(1) << (lines.words >> np.uint64(58)), lines.starts())
+        part, bit = lines.words >> np.uint64(62), np.uint64(1) << ((lines.words >> np.uint64(56)) & np.uint64(63))
+        parity = lambda bits: np.bitwise_xor.reduceat(bits, lines.starts())
         line = line[kept]
+        short = lines.sizes[line] <= LONG_LINE
+        parts = [pa.array(parity(np.where(part == i, bit, np.uint64(0)))[line].view(np.int64), mask=short) for i in (1, 2, 3)]
         return [
-            pa.array(words[kept].astype(np.uint32).view(np.int32)), signed(lines.digests[line]), signed(signatures[line]),
+            pa.array(words[kept].astype(np.uint32).view(np.int32)), signed(lines.digests[line]), signed(parity(bit)[line]), *parts,
             pa.array(lines.sizes[line].astype(np.int32)), pa.array(place[kept].astype(np.int32)), pa.array(ages[line]),
         ]
 
-    return over_lines(docs, "word int, set_id long, signature long, size int, place int, age long", columns)
+    signatures = ", ".join(f"{name} long" for name in SIGNATURES)
+    return over_lines(docs, f"word int, set_id long, {signatures}, size int, place int, age long", columns)
 
 
 def may_be_similar(a: str, b: str, percent: int) -> Column:
@@ -174,10 +183,13 @@ def may_be_similar(a: str, b: str, percent: int) -> Column:
     words in common, and their signatures must not differ in more bits than the lines in words.
     """
     of = lambda name: (F.col(a + name), F.col(b + name))
-    (size_a, size_b), (place_a, place_b), (sign_a, sign_b) = of("size"), of("place"), of("signature")
+    (size_a, size_b), (place_a, place_b) = of("size"), of("place")
     both = size_a + size_b
     most = F.least(place_a, place_b) + F.least(size_a - place_a, size_b - place_b)
-    differ = F.bit_count(sign_a.bitwiseXOR(sign_b))
+    all_parts, *parts = [x.bitwiseXOR(y) for x, y in map(of, SIGNATURES)]
+    first_part = all_parts.bitwiseXOR(parts[0]).bitwiseXOR(parts[1]).bitwiseXOR(parts[2])
+    in_long = sum(map(F.bit_count, parts), F.bit_count(first_part))  # null if either line is short
+    differ = F.coalesce(in_long, F.bit_count(all_parts))
     return (
         (F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent)
         & (most * (100 + percent) >= both * percent)
@@ -188,13 +200,13 @@ def may_be_similar(a: str, b: str, percent: int) -> Column:
 def later_matches(docs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
     """Digests of lines that a similar line comes before; ``firsts`` has each digest's ``first`` occurrence."""
     held = rarest_words(docs, word_counts(docs), percent).repartition("word")
-    held = held.groupBy("word", "set_id", "place").agg(F.first("signature").alias("signature"), F.first("size").alias("size"), F.min("age").alias("age"))
+    held = held.groupBy("word", "set_id", "place").agg(*[F.first(c).alias(c) for c in (*SIGNATURES, "size")], F.min("age").alias("age"))
     under = Window.partitionBy("word")
     held = held.select(
-        "*", F.min(F.struct("age", "set_id", "signature", "size", "place")).over(under).alias("p"), F.count("*").over(under).alias("n")
+        "*", F.min(F.struct("age", "set_id", *SIGNATURES, "size", "place")).over(under).alias("p"), F.count("*").over(under).alias("n")
     ).where("n > 1")
     earliest = F.when((F.col("p.set_id") != F.col("set_id")) & may_be_similar("", "p.", percent), F.col("p.set_id"))
-    held = saved(held.select("word", "set_id", "signature", "size", "place", earliest.alias("earliest")), "indexed-words")
+    held = saved(held.select("word", "set_id", *SIGNATURES, "size", "place", earliest.alias("earliest")), "indexed-words")
 
     def sets_of(ids: DataFrame) -> DataFrame:
         """Whole lines, read only from documents where a wanted line occurs first."""
@@ -220,7 +232,7 @@ def later_matches(docs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame
     gone = saved(later_of(held.where("earliest is not null").select(a.alias("a"), b.alias("b"))), "matched-first")
     # joined after the words are dealt, so that both sides of the next join are dealt once
     marked = held.drop("earliest").repartition("word").join(gone.withColumn("gone", F.lit(True)), "set_id", "left")
-    a, b = (marked.select("word", *[F.col(c).alias(f"{x}_{c}") for c in ("set_id", "signature", "size", "place", "gone")]) for x in "ab")
+    a, b = (marked.select("word", *[F.col(c).alias(f"{x}_{c}") for c in ("set_id", *SIGNATURES, "size", "place", "gone")]) for x in "ab")
     open_pair = F.col("b_gone").isNull() & (F.col("a_gone").isNotNull() | (F.col("a_set_id") < F.col("b_set_id")))
     met = a.join(b, "word").where(open_pair & (F.col("a_set_id") != F.col("b_set_id")) & may_be_similar("a_", "b_", percent))
     return gone.union(later_of(met.select(F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b")))).distinct()
