@@ -57,7 +57,8 @@ class Encoder:
     Byte-level vocabularies never join characters across a space that a visible character
     follows, so encoding the pieces between such spaces gives the ids of the whole text.  New
     words are encoded many at a time in one text; the bytes that tokens stand for tell where
-    each word's ids end.
+    each word's ids end.  Texts that hold one of the vocabulary's special tokens, which may take in
+    the space beside them, are encoded whole.
     """
 
     split = re.compile(r" (?=\S)").split
@@ -65,7 +66,8 @@ class Encoder:
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.holds_special = re.compile("|".join(map(re.escape, added)) or r"(?!)").search
         vocabulary = self.tokenizer.get_vocab()
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         for token, i in vocabulary.items():
@@ -98,7 +100,15 @@ class Encoder:
                 at = end
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian uint32."""
+        """The ids of each text as little-endian uint32, as the tokenizer gives them by default."""
+        whole = [i for i, text in enumerate(texts) if self.holds_special(text)]
+        apart = set(whole)
+        coded = self.encode_words(["" if i in apart else text for i, text in enumerate(texts)])
+        for i, ids in zip(whole, self.ids([texts[i] for i in whole])):
+            coded[i] = ids.tobytes()
+        return coded
+
+    def encode_words(self, texts: list[str]) -> list[bytes]:
         pieces = [self.split(text) for text in texts]
         firsts = self.ids([words[0] for words in pieces])
         rest = [words[1:] for words in pieces]

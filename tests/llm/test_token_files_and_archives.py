@@ -27,8 +27,7 @@ def test_pieces_encode_like_whole_texts():
     with open(VOCABULARY, encoding="utf-8") as f:
         encoder = tokenfiles.Encoder(f.read())
     whole = Tokenizer.from_file(VOCABULARY)
-    whole.encode_special_tokens = True
-    texts = odd_texts(3000)
+    texts = odd_texts(3000) + ["one <|endoftext|> two", "no special token"]
     for text, got in zip(texts, encoder.encode(texts)):
         assert np.frombuffer(got, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
@@ -45,7 +44,6 @@ def written(spark, tmp_path_factory):
 def test_files_hold_all_documents_in_order(written):
     rows, folder, manifest = written
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     found = sorted(map(tuple, tokenfiles.read_digests(manifest, folder).collect()), key=lambda r: r[1])
     assert [r[0] for r in found] == sorted((r[0] for r in rows), key=lambda i: (i is not None, i))
     start, texts = 0, {}
