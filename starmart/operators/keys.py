@@ -56,14 +56,15 @@ def number_copies(df: DataFrame, cols: Sequence[str], chunk: int = 100_000) -> D
     """Number identical rows 1..k, the same way on every run, as column ``copy_no``.
 
     Identical rows are first counted with a partially aggregated ``groupBy``; each distinct row
-    and its count are then expanded back into k numbered rows.  The expansion goes in
-    ``chunk``-sized ranges that are spread over tasks by a round-robin repartition, so even a
-    row repeated billions of times is rebuilt in parallel.  The output is the same multiset
-    of rows as the input.
+    and its count are then expanded back into k numbered rows, in place.  Only rows with more than
+    ``chunk`` copies move again: their expansion goes in ``chunk``-sized ranges that are spread over
+    tasks by a round-robin repartition, so even a row repeated billions of times is rebuilt in
+    parallel.  The output is the same multiset of rows as the input.
     """
     cols = list(cols)
     counted = df.groupBy(*[F.col(c) for c in cols]).agg(F.count(F.lit(1)).alias("_k"))
-    ranges = counted.select(
+    few = counted.where(F.col("_k") <= chunk).select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_k"))).alias("copy_no"))
+    ranges = counted.where(F.col("_k") > chunk).select(
         *cols,
         "_k",
         F.explode(F.sequence(F.lit(0), F.floor((F.col("_k") - 1) / chunk).cast("long"))).alias("_r"),
@@ -71,7 +72,7 @@ def number_copies(df: DataFrame, cols: Sequence[str], chunk: int = 100_000) -> D
     spread = ranges.hint("rebalance")  # round robin, sized by adaptive execution
     lo = F.col("_r") * chunk + 1
     hi = F.least(F.col("_k"), (F.col("_r") + 1) * chunk)
-    return spread.select(*cols, F.explode(F.sequence(lo, hi)).alias("copy_no"))
+    return few.unionByName(spread.select(*cols, F.explode(F.sequence(lo, hi)).alias("copy_no")))
 
 
 def encode_values(cols: Sequence[Column]) -> Column:
