@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.ordered import with_previous, with_running_max
-from starmart.plans.incremental import match_keys
+from starmart.plans.incremental import match_keys, staged
 from starmart.plans.listening import hour_slice
 from starmart.schemas import PLAY_PAGE
 
@@ -18,10 +18,11 @@ def user_events(log: DataFrame) -> DataFrame:
     """Each user's events once, with ``start``, the order values of the first event of their version.
 
     A version is a run of events with equal attributes.  Starts are handed on between hours, so a
-    very active user is read by many tasks.
+    very active user is read by many tasks.  Events without their repeats are stored first, since
+    several steps read them.
     """
     events = log.where("userId != '' and ts is not null").select("userId", *ORDER, *ATTRIBUTES, "page", "song", "artist")
-    events = events.dropDuplicates(["sessionId", "itemInSession"])
+    events = staged(events.dropDuplicates(["sessionId", "itemInSession"]), "user-events")
     known = with_previous(events, ["userId"], ORDER, ["ts", *ATTRIBUTES], hour_slice())
     same = F.col("prev_ts").isNotNull()
     for c in ATTRIBUTES:
