@@ -5,6 +5,7 @@ import os
 import pytest
 
 from starmart.sources.lake import is_complete, write_table
+from starmart.sources.partitions import read_partitions, replace_partitions
 
 ROWS = [
     ("s1", 1999, "AR1"), ("s2", 1999, "AR1"), ("s3", 1999, None), ("s4", 1999, ""), ("s5", None, "AR1"),
@@ -43,3 +44,13 @@ def test_a_write_replaces_the_whole_table_or_leaves_it(spark, songs, tmp_path):
     assert is_complete(spark, path) and os.listdir(tmp_path) == ["songs"]
     assert write_table(songs.where("false"), path, ["year", "artist_id"], spread="hash") == 0
     assert os.listdir(path) == ["_SUCCESS"]
+
+
+@pytest.mark.parametrize("spread", ["hash", "rebalance"])
+def test_partitions_read_back_without_a_search_for_them(spark, songs, tmp_path, spread):
+    root, by = str(tmp_path / "songs"), ["year", "artist_id"]
+    replace_partitions(songs, root, by, spread=spread)
+    replace_partitions(songs.where("song_id = 's6'").selectExpr("'new' AS song_id", "year", "artist_id"), root, by, songs.where("song_id = 's6'").select(*by), spread)
+    read = read_partitions(spark, root, songs.schema, by)
+    assert read.columns == songs.columns
+    assert {tuple(r) for r in read.collect()} == {("new" if s == "s6" else s, y, a or None) for s, y, a in ROWS}
