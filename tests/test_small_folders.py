@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from starmart.sources import partitions
 from starmart.sources.lake import is_complete, write_table
 from starmart.sources.partitions import read_partitions, replace_partitions
 
@@ -54,3 +55,15 @@ def test_partitions_read_back_without_a_search_for_them(spark, songs, tmp_path,
     read = read_partitions(spark, root, songs.schema, by)
     assert read.columns == songs.columns
     assert {tuple(r) for r in read.collect()} == {("new" if s == "s6" else s, y, a or None) for s, y, a in ROWS}
+
+
+def test_rows_are_counted_without_opening_the_folders(spark, songs, tmp_path, monkeypatch):
+    by = ["year", "artist_id"]
+    for spread in ("hash", "rebalance"):
+        root = str(tmp_path / spread)
+        assert partitions.count_partitions(spark, root, songs.schema, by) == 0
+        replace_partitions(songs.union(songs), root, by, spread=spread)
+        replace_partitions(songs.where("artist_id = 'AR1'"), root, by, songs.where("artist_id = 'AR1'").select(*by), spread)
+        with monkeypatch.context() as patch:
+            patch.setattr(partitions, "read_folders", None)
+            assert partitions.count_partitions(spark, root, songs.schema, by) == 2 * len(ROWS) - 3
